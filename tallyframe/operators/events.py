@@ -150,7 +150,19 @@ def above_mean_tasks(events: DataFrame) -> DataFrame:
     """
     timed = timed_lines(events)
     mean = _mean_of_timed_lines(timed)
-    return timed.where(F.col("launch_ms").isNotNull() & (F.col("run_ms") > mean)).select(*TIMED_TASK)
+    return timed.where(_above_aggregate(F.col("launch_ms").isNotNull() & (F.col("run_ms") > mean))).select(
+        *TIMED_TASK
+    )
+
+
+def _above_aggregate(condition: Column) -> Column:
+    """``condition``, tied to the aggregate's ``lines`` output so it stays above it.
+
+    A filter on grouping keys alone would be pushed below the aggregate; kept
+    above, the aggregate's subtree equals the one in the mean's subquery and
+    the two share one exchange, so the input is read once.
+    """
+    return F.when(F.col("lines") > 0, condition).otherwise(F.lit(False))
 
 
 # Relative width of the run-time histogram buckets used to summarise run
@@ -183,7 +195,7 @@ def approx_above_mean_count(events: DataFrame, growth: float = BUCKET_GROWTH) ->
     """
     timed = timed_lines(events)
     mean = _mean_of_timed_lines(timed)
-    hist = run_time_histogram(timed.where(F.col("launch_ms").isNotNull()), growth)
+    hist = run_time_histogram(timed.where(_above_aggregate(F.col("launch_ms").isNotNull())), growth)
     # Run times are integers, so "above the mean" is "above floor(mean)".
     cut = F.floor(mean)
     share = (

@@ -11,15 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.sources.visitor_log import VISITEE_PARTS, VISITOR_PARTS, clean_names, drop_header_rows
+from tallyframe.sources.visitor_log import (
+    NAME_COLUMNS,
+    VISITEE_PARTS,
+    VISITOR_PARTS,
+    clean_names,
+    drop_header_rows,
+)
 
 SEPARATOR = ", "
 TOP_K = 10
 
 
 def to_visits(records: DataFrame) -> DataFrame:
-    """``(visitor, visitee)`` for every record that is not a repeated header row."""
-    names = clean_names(drop_header_rows(records))
+    """``(visitor, visitee)`` for every record that is not a repeated header row.
+
+    A header row needs every cell equal to its column name, so a record whose
+    first name column differs cannot be one. Those records are read for their
+    five name columns only; the full-width header test (which reads every
+    column, free text included) runs only on records whose first column is its
+    own name, a filter the Parquet reader uses to skip row groups.
+    """
+    first = NAME_COLUMNS[0]
+    plain = records.where(~F.col(first).eqNullSafe(F.lit(first)))
+    maybe_header = drop_header_rows(records.where(F.col(first) == F.lit(first)))
+    names = clean_names(plain).unionByName(clean_names(maybe_header))
     return names.select(
         F.concat_ws(SEPARATOR, *VISITOR_PARTS).alias("visitor"),
         F.concat_ws(SEPARATOR, *VISITEE_PARTS).alias("visitee"),

@@ -31,7 +31,12 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no"
     ``corrupt_record``. Parsing happens once per line; the JSON reader skips
     the fields it is not asked for.
     """
-    staged = lines.select(*keep, "value", parsed_struct(F.col("value")).alias("_parsed"))
+    # The parsed struct comes out of a generator (one row per line): Catalyst
+    # cannot push later filters below a Generate, so it never copies the JSON
+    # parse into those filters and each line is parsed exactly once.
+    staged = lines.select(
+        *keep, "value", F.inline(F.array(F.struct(parsed_struct(F.col("value")).alias("_parsed"))))
+    )
     flagged = staged.select(
         *keep, "value", "_parsed", is_json_object(F.col("value"), F.col("_parsed")).alias("is_object")
     )
