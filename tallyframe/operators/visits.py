@@ -35,7 +35,11 @@ def to_visits(records: DataFrame) -> DataFrame:
     first = NAME_COLUMNS[0]
     plain = records.where(~F.col(first).eqNullSafe(F.lit(first)))
     maybe_header = drop_header_rows(records.where(F.col(first) == F.lit(first)))
-    names = clean_names(plain).unionByName(clean_names(maybe_header))
+    return names_to_visits(clean_names(plain).unionByName(clean_names(maybe_header)))
+
+
+def names_to_visits(names: DataFrame) -> DataFrame:
+    """``(visitor, visitee)`` from the five cleaned name columns."""
     return names.select(
         F.concat_ws(SEPARATOR, *VISITOR_PARTS).alias("visitor"),
         F.concat_ws(SEPARATOR, *VISITEE_PARTS).alias("visitee"),

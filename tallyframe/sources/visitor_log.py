@@ -75,8 +75,11 @@ def _header_names(line: str) -> list[str]:
     return next(csv.reader([line.rstrip("\r")], delimiter=",", quotechar='"'))
 
 
+HEADER_FLAG = "is_header_row"
+
+
 def read_visitor_files(
-    spark: SparkSession, paths: str | Iterable[str], keep_all_columns: bool = False
+    spark: SparkSession, paths: str | Iterable[str], keep_all_columns: bool = False, mark_headers: bool = False
 ) -> DataFrame:
     """Read visitor-log CSV files, binding columns by each file's own header.
 
@@ -86,6 +89,9 @@ def read_visitor_files(
     NULL. The groups are then unioned by column name. Header rows repeated
     inside a file are kept; ``drop_header_rows`` removes them.
 
+    With ``mark_headers``, a boolean ``is_header_row`` column flags rows in
+    which every cell of their own file's layout equals its column name.
+
     Raises ``MissingColumnsError`` when a header lacks a name column and
     ``FileNotFoundError`` when there is no input file.
     """
@@ -109,7 +115,10 @@ def read_visitor_files(
             .options(header=True, enforceSchema=True, mode="PERMISSIVE", **CSV_OPTIONS)
             .csv(files)
         )
-        parts.append(df if keep_all_columns else df.select(*NAME_COLUMNS))
+        if mark_headers:
+            df = df.withColumn(HEADER_FLAG, header_row_mask(df, names))
+        kept = [*(names if keep_all_columns else NAME_COLUMNS), *([HEADER_FLAG] if mark_headers else [])]
+        parts.append(df.select(*kept))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
