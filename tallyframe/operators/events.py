@@ -114,6 +114,35 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count).otherwise(F.lit(0.0))
 
 
+# Run-time percentiles reported per application, and the sketch accuracy
+# (relative rank error about 1/accuracy).
+PERCENTILES = (0.5, 0.9, 0.99)
+PERCENTILE_ACCURACY = 10_000
+
+
+def run_time_percentiles(events: DataFrame, key: str = "app") -> DataFrame:
+    """``(key, run_ms_count, p50_ms, p90_ms, p99_ms, max_ms)`` per application.
+
+    Percentiles come from a mergeable quantile sketch per group, so a very
+    large application is summarised with partial aggregates on every task
+    instead of being sorted on one. A p99 far above the median marks
+    straggler-heavy applications.
+    """
+    timed = events.where(F.col("run_ms").isNotNull())
+    q = F.percentile_approx("run_ms", list(PERCENTILES), PERCENTILE_ACCURACY)
+    per_app = timed.groupBy(key).agg(
+        F.count(F.lit(1)).alias("run_ms_count"), q.alias("q"), F.max("run_ms").alias("max_ms")
+    )
+    return per_app.select(
+        key,
+        "run_ms_count",
+        F.col("q")[0].alias("p50_ms"),
+        F.col("q")[1].alias("p90_ms"),
+        F.col("q")[2].alias("p99_ms"),
+        "max_ms",
+    )
+
+
 def mean_run_time(events: DataFrame) -> DataFrame:
     """One row: ``run_ms_sum, run_ms_count, mean_run_ms``."""
     return run_time_totals(events)

@@ -71,6 +71,12 @@ def run_time_by_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.run_time_totals(lines.withColumn("app", src.log_app("log_path")), "app")
 
 
+def run_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile run time per application log."""
+    by_log = events(spark, tables_dir).withColumn("app", src.log_app("log_path"))
+    return ops.run_time_percentiles(by_log, "app")
+
+
 def above_mean_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.above_mean_tasks(events(spark, tables_dir))
 

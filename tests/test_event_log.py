@@ -149,3 +149,12 @@ def test_monitor_stream_follows_the_trace_across_restarts(spark, scratch_dir):
     assert {r.task_id for r in state_queries.above_mean_tasks(spark, root).collect()} == {6}
     status = {r.task_id: (r.status, r.first_batch, r.last_batch) for r in state_queries.task_status(spark, root).collect()}
     assert status[6] == ("ended", 2, 3) and status[1] == ("ended", 0, 0) and status[4] == ("ended", 1, 1)
+
+
+def test_run_time_percentiles_match_exact_ranks(spark):
+    # Made-up run times: 1..100 ms in one application, a single 7 ms task in another.
+    rows = [(f"/logs/app-a", i, end(i, i)) for i in range(1, 101)] + [("/logs/app-b", 1, end(1, 7))]
+    lines = spark.createDataFrame(rows, "log_path string, line_no bigint, value string")
+    ev = src.events(lines).withColumn("app", src.log_app("log_path"))
+    got = {r.app: tuple(r)[1:] for r in ops.run_time_percentiles(ev).collect()}
+    assert got == {"app-a": (100, 50, 90, 99, 100), "app-b": (1, 7, 7, 7, 7)}
