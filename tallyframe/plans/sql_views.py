@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans import link_graph, visitor_log
+from tallyframe.plans.link_graph_sql import READ_ADJACENCY_SQL, TO_EDGES_SQL
+from tallyframe.plans.visitor_log_sql import VISITS_SQL
 from tallyframe.sources.link_graph import to_edges
 
 VIEWS = ("visits", "nodes", "link_sources", "link_targets")
@@ -50,3 +52,12 @@ def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     for more in counts[1:]:
         out = out.unionByName(more)
     return out
+
+
+# Reference SQL (DuckDB) for ``sql_views``: the row count of each view.
+VIEW_ROWS_SQL = f"""
+SELECT 'visits' AS view, (SELECT count(*) FROM ({VISITS_SQL})) AS "rows"
+UNION ALL SELECT 'nodes', (SELECT count(*) FROM title_lines)
+UNION ALL SELECT 'link_sources', (SELECT count(*) FROM ({READ_ADJACENCY_SQL}))
+UNION ALL SELECT 'link_targets', (SELECT count(*) FROM ({TO_EDGES_SQL}))
+"""
