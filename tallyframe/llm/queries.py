@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import credentials, mixing, packing, simhash, toxicity
+from tallyframe.llm import credentials, licenses, lsh_forest, mixing, packing, simhash, token_count, toxicity
 from tallyframe.sources.tables import read_table
 
 
@@ -51,3 +51,20 @@ def toxicity_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
     scores = toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), labels)
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest neighbours found for every hundredth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return lsh_forest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    counted = token_count.count_tokens(read_table(spark, tables_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)

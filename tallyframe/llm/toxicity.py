@@ -53,7 +53,8 @@ def letter_events(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     lengths = np.array([len(t or "") for t in texts], dtype=np.int64)
     codes = np.frombuffer(("\n".join(t or "" for t in texts) + "\n").encode("utf-32-le", "replace"), dtype="<u4")
     symbol = symbol_table()[codes]
-    before = [np.concatenate(([0] * back, symbol[:-back])).astype(np.int32) for back in range(1, ORDER)]
+    padded = np.concatenate((np.zeros(ORDER - 1, dtype=np.int32), symbol))
+    before = [padded[ORDER - 1 - back : len(padded) - back].copy() for back in range(1, ORDER)]
     for nearer, farther in zip(before, before[1:]):
         farther[nearer == 0] = 0  # context ends where the word begins
     entry = symbol.copy()
