@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents the stage before it kept and the
 folder of tables. ``run`` stores every stage's documents as Parquet in the
-shared checkpoint folder, so that a failure repeats one stage at most.
+shared checkpoint folder, so that a failure repeats one stage at most. Joins
+with lists of ids ask for a merge join: such lists grow with the corpus.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents not predicted to be toxic; those without an id can't be judged and stay."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
     toxic = toxicity.toxicity_scores(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    return docs.join(toxic.hint("merge"), "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of every group of near-duplicates, the document with the smallest id; equal rows become one."""
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -151,6 +151,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic")).where("toxic IS NOT NULL")
+    known = known.hint("merge")  # labels grow with the documents, so no size of them is sent to every executor
     counted = count_events(rows.join(known, "id").select("text", "toxic")).toPandas()
     counts = np.zeros((2, SYMBOLS**ORDER))
     counts[:, counted["entry"]] = counted[["toxic", "ordinary"]].to_numpy().T
