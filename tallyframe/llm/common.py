@@ -37,13 +37,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose ``column`` holds about ``SLICE_BYTES`` or less."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose ``column`` holds ``most`` bytes or less."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start = size = 0
         for row, length in enumerate(lengths):
-            if size and size + length > SLICE_BYTES:
+            if size and size + length > most:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
             size += length

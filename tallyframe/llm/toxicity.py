@@ -29,6 +29,7 @@ from tallyframe.llm.common import saved, text_slices
 SYMBOLS = 32
 ORDER = 4
 DISCOUNT = 0.75
+CHUNK_BYTES = 1 << 20  # of text worked on at once; its arrays take about forty times as much
 EVIDENCE_STEP = 0.05  # width of the bins in which evidence is tallied for calibration
 
 
@@ -70,7 +71,7 @@ def count_events(examples: DataFrame) -> DataFrame:
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, SYMBOLS**ORDER), dtype=np.int64)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, most=CHUNK_BYTES):
             toxic = rows.column("toxic").to_numpy(zero_copy_only=False) > 0
             texts = np.array(rows.column("text").to_pylist(), dtype=object)
             for label in (0, 1):
@@ -158,7 +159,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=CHUNK_BYTES):
             found = strongest_evidence(part.column("text").to_pylist(), ratios.value)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found)], ["id", "evidence"])
 
