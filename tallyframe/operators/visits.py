@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import trim_control
+
 from tallyframe.sources.visitor_log import (
     NAME_COLUMNS,
     VISITEE_PARTS,
@@ -140,3 +142,11 @@ def approx_top_visitees(visits: DataFrame, k: int = TOP_K, max_items_tracked: in
     return top.select(F.inline("top")).select(
         F.col("item").alias("visitee"), F.col("count").cast("double").alias("visits_estimate")
     )
+
+
+def visitor_daily_counts(records: DataFrame) -> DataFrame:
+    """``(day, visits)`` by ``APPT_START_DATE``, written ``M/D/YYYY H:MM``; any other text has day NULL."""
+    text = trim_control("APPT_START_DATE")
+    valid = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]$")
+    day = F.when(valid, F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"))
+    return records.groupBy(day.alias("day")).agg(F.count("*").alias("visits"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import events as ops
+from tallyframe.operators import task_health
 from tallyframe.sources import event_log as src
 from tallyframe.sources.tables import EVENT_LINES, read_table
 
@@ -102,3 +103,15 @@ def approx_event_type_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_above_mean_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_above_mean_count(events(spark, tables_dir))
+
+
+def failed_task_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of task ends that failed or were killed, per application."""
+    parsed = events(spark, tables_dir, keep=("log_path", "value"))
+    return task_health.failed_task_share(parsed.select(src.log_app().alias("app"), "event", "value"))
+
+
+def task_duration_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that finished tasks spent outside execution."""
+    parsed = events(spark, tables_dir, keep=("log_path",))
+    return task_health.task_duration_gap(parsed.withColumn("app", src.log_app()))

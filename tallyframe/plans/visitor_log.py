@@ -68,3 +68,8 @@ def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_visitees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_top_visitees(visits(spark, tables_dir))
+
+
+def visitor_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per appointment start day."""
+    return ops.visitor_daily_counts(src.drop_header_rows(visit_records(spark, tables_dir)))

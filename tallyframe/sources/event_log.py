@@ -34,11 +34,16 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no"
     # The parsed struct comes out of a generator (one row per line): Catalyst
     # cannot push later filters below a Generate, so it never copies the JSON
     # parse into those filters and each line is parsed exactly once.
+    # The reader stops after the first JSON value; inside brackets, text after it
+    # makes a second element or an error.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
     staged = lines.select(
-        *keep, "value", F.inline(F.array(F.struct(parsed_struct(F.col("value")).alias("_parsed"))))
+        *keep,
+        "value",
+        F.inline(F.array(F.struct(parsed_struct(F.col("value")).alias("_parsed"), F.coalesce(alone, F.lit(False)).alias("_alone")))),
     )
     flagged = staged.select(
-        *keep, "value", "_parsed", is_json_object(F.col("value"), F.col("_parsed")).alias("is_object")
+        *keep, "value", "_parsed", (F.col("_alone") & is_json_object(F.col("value"), F.col("_parsed"))).alias("is_object")
     )
     return flagged.select(
         *keep,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,14 @@ class MissingColumnsError(ValueError):
     """A visitor-log file's header lacks one of the five name columns."""
 
 
-def header_row_mask(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """True for rows in which every given column holds exactly its own name.
+def header_row_mask(df: DataFrame, columns: Sequence[str] | None = None, trimmed: bool = False) -> Column:
+    """True for rows in which every given column holds exactly its own name, with ``trimmed`` after trimming.
 
     Such rows are header lines repeated inside the data, as when CSV files are
     concatenated. NULL never equals a name.
     """
     cols = list(columns) if columns is not None else df.columns
-    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(c)) for c in cols])
+    return reduce(lambda a, b: a & b, [(trim_control(F.col(c)) if trimmed else F.col(c)).eqNullSafe(F.lit(c)) for c in cols])
 
 
 def drop_header_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -68,11 +69,13 @@ def _file_headers(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str,
         )
     )
     firsts = lines.groupBy("file").agg(F.min("row").alias("row")).select("file", "row.value")
-    return [(r["file"], r["value"]) for r in firsts.collect()]
+    # The metadata column holds URIs, in which a space is written %20; readers take plain paths.
+    return [(unquote(r["file"]), r["value"]) for r in firsts.collect()]
 
 
 def _header_names(line: str) -> list[str]:
-    return next(csv.reader([line.rstrip("\r")], delimiter=",", quotechar='"'))
+    blank = "".join(map(chr, range(0x21)))
+    return [name.strip(blank) for name in next(csv.reader([line.rstrip("\r")], delimiter=",", quotechar='"', skipinitialspace=True))]
 
 
 HEADER_FLAG = "is_header_row"
@@ -116,7 +119,7 @@ def read_visitor_files(
             .csv(files)
         )
         if mark_headers:
-            df = df.withColumn(HEADER_FLAG, header_row_mask(df, names))
+            df = df.withColumn(HEADER_FLAG, header_row_mask(df, names, trimmed=True))
         kept = [*(names if keep_all_columns else NAME_COLUMNS), *([HEADER_FLAG] if mark_headers else [])]
         parts.append(df.select(*kept))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -179,8 +179,9 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
     """Merge one batch into the task-status table by task key.
 
-    Version n of the table (partition ``version=n``) is version n-1 merged
-    with batch n by a full outer join on the task key. Rewriting version n
+    Version n of the table (partition ``version=n``) is the newest version
+    before it merged with batch n by a full outer join on the task key; batches
+    without lines leave no version. Rewriting version n
     from the same inputs gives the same rows, so a replayed batch changes
     nothing; the versions before it are left as they were.
     """
@@ -192,14 +193,15 @@ def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_i
     )
     table = os.path.join(root, TASK_STATUS)
     stored = _read_if_present(spark, table)
+    earlier = stored.where(F.col("version") < batch_id).agg(F.max("version")).first()[0] if stored is not None else None
     old = (
-        stored.where(F.col("version") == batch_id - 1).select(
+        stored.where(F.col("version") == earlier).select(
             *TASK_KEY,
             F.when(F.col("status") == "open", 0).otherwise(1).alias("old_closed"),
             "first_batch",
             "last_batch",
         )
-        if stored is not None
+        if earlier is not None
         else None
     )
     if old is None:
@@ -245,7 +247,7 @@ def process_batch(
     """Fold one micro-batch of raw lines into the state and emit its metrics row."""
     if lines.isEmpty():
         return
-    events = typed_events(lines, keep=("path",)).persist()
+    events = typed_events(lines, keep=()).persist()
     try:
         deltas = batch_deltas(events).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_partition(deltas, os.path.join(root, STATE), "batch_id", "kind")
@@ -256,8 +258,7 @@ def process_batch(
     metrics = metrics_from_state(spark, state_upto(spark, root, batch_id), batch_id)
     write_partition(metrics, os.path.join(root, REPORT), "batch_id")
     if on_report is not None:
-        report = spark.read.parquet(os.path.join(root, REPORT)).where(F.col("batch_id") == batch_id)
-        on_report(report.select(*METRIC_COLUMNS))
+        on_report(report(spark, root).where(F.col("batch_id") == batch_id))
 
 
 def print_report(report: DataFrame) -> None:
@@ -294,7 +295,8 @@ def start_monitor(
 
 def report(spark: SparkSession, root: str) -> DataFrame:
     """``(batch_id, app_count, event_type_count, open_task_count, mean_run_ms, above_mean_count)`` per batch."""
-    return spark.read.parquet(os.path.join(root, REPORT)).select(*METRIC_COLUMNS)
+    stored = spark.read.parquet(os.path.join(root, REPORT))
+    return stored.select(F.col("batch_id").cast("bigint"), *METRIC_COLUMNS[1:])
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
