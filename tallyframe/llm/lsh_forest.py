@@ -24,7 +24,7 @@ SHARD_ROWS = 10_000
 BLOCK_QUERIES = 5_000
 # Share of a shard that must turn up as candidates. Clustered vectors do well
 # with a hundredth; vectors spread evenly in many dimensions need about this much.
-CANDIDATE_SHARE = 0.4
+CANDIDATE_SHARE = 0.5
 
 
 def hash_strings(vectors: np.ndarray, trees: int) -> np.ndarray:
@@ -98,7 +98,7 @@ def nearest_neighbours(
         if held.num_rows and visiting.num_rows:
             ids = held.column("id").to_numpy()
             table, wanted = (np.stack(t.column("vector").to_numpy()) for t in (held, visiting))
-            least = max(int(candidate_share * len(table)), 20 * k)
+            least = max(int(candidate_share * len(table)), 100 * k)
             for query, vector, met in zip(visiting.column("id").to_pylist(), wanted, search(table, wanted, trees, least)):
                 met = met[ids[met] != query]
                 distance = np.sqrt(((table[met] - vector) ** 2).sum(axis=1))
