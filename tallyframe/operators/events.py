@@ -148,14 +148,14 @@ def mean_run_time(events: DataFrame) -> DataFrame:
     return run_time_totals(events)
 
 
-def timed_lines(events: DataFrame) -> DataFrame:
-    """``(stage_id, task_id, launch_ms, run_ms, lines)`` over lines with a run time.
+def timed_lines(events: DataFrame, *more_keys: str) -> DataFrame:
+    """``(stage_id, task_id, launch_ms, run_ms, *more_keys, lines)`` over lines with a run time.
 
     Both the mean run time and the timed tasks can be read off this one
     aggregate (launch time may be NULL here; timed tasks need it), so queries
     that need both share its shuffle instead of parsing the input twice.
     """
-    return events.where(F.col("run_ms").isNotNull()).groupBy(*TIMED_TASK).agg(F.count(F.lit(1)).alias("lines"))
+    return events.where(F.col("run_ms").isNotNull()).groupBy(*TIMED_TASK, *more_keys).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _mean_of_timed_lines(timed: DataFrame) -> Column:
@@ -237,39 +237,32 @@ def approx_above_mean_count(events: DataFrame, growth: float = BUCKET_GROWTH) ->
     )
 
 
-def batch_means(events: DataFrame) -> DataFrame:
-    """``(batch_id, mean, later_max)`` per batch.
+def batch_means(timed: DataFrame, batch_col: str) -> DataFrame:
+    """``(batch_col, mean, later_max)`` per batch of timed lines, batches taken in order of ``batch_col``.
 
-    ``mean`` is the mean run time over batches 0..b, 0.0 before any, and
-    ``later_max`` the largest such mean from b to the last batch. The table has
+    ``mean`` is the mean run time up to and including the batch, and
+    ``later_max`` the largest such mean from it to the last batch. The table has
     one row per batch, so its running windows are cheap.
     """
-    per_batch = events.groupBy("batch_id").agg(
-        F.coalesce(F.sum("run_ms"), F.lit(0)).alias("s"), F.count("run_ms").alias("c")
-    )
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    with_mean = per_batch.select(
-        "batch_id", mean_of(F.sum("s").over(upto), F.sum("c").over(upto)).alias("mean")
-    )
-    later = Window.orderBy("batch_id").rowsBetween(0, Window.unboundedFollowing)
-    return with_mean.select("batch_id", "mean", F.max("mean").over(later).alias("later_max"))
+    per_batch = timed.groupBy(batch_col).agg(F.sum(F.col("run_ms") * F.col("lines")).alias("s"), F.sum("lines").alias("c"))
+    upto = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    with_mean = per_batch.select(batch_col, mean_of(F.sum("s").over(upto), F.sum("c").over(upto)).alias("mean"))
+    later = Window.orderBy(batch_col).rowsBetween(0, Window.unboundedFollowing)
+    return with_mean.select(batch_col, "mean", F.max("mean").over(later).alias("later_max"))
 
 
-def retained_slow_tasks(events: DataFrame) -> DataFrame:
+def retained_slow_tasks(events: DataFrame, batch_col: str = "landed_ts") -> DataFrame:
     """Timed tasks admitted above the running mean and never evicted since.
 
     A task is admitted after batch b if its run time exceeds mean[b], and
     evicted when a later mean rises above it, so it remains after the last
     batch when, for some batch b holding it, ``run_ms > mean[b]`` and
-    ``run_ms >= max(mean[b..last])``. Input needs ``batch_id``.
+    ``run_ms >= max(mean[b..last])``. Lines with equal ``batch_col`` form a
+    batch. Tasks and means come from one aggregate of the lines.
     """
-    held = (
-        events.where("launch_ms IS NOT NULL AND run_ms IS NOT NULL")
-        .select(*TIMED_TASK, "batch_id")
-        .distinct()
-    )
-    means = batch_means(events)
-    kept = held.join(means, "batch_id").where(
+    timed = timed_lines(events, batch_col)
+    held = timed.where(_above_aggregate(F.col("launch_ms").isNotNull()))
+    kept = held.join(batch_means(timed, batch_col), batch_col).where(
         (F.col("run_ms") > F.col("mean")) & (F.col("run_ms") >= F.col("later_max"))
     )
     return kept.select(*TIMED_TASK).distinct()

@@ -83,8 +83,8 @@ def above_mean_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retained_slow_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = src.with_batch_id(event_lines(spark, tables_dir))
-    return ops.retained_slow_tasks(src.events(lines, keep=("log_path", "line_no", "batch_id")))
+    """Tasks above the running mean when their file landed and ever since."""
+    return ops.retained_slow_tasks(events(spark, tables_dir, keep=("landed_ts",)))
 
 
 def approx_app_count(spark: SparkSession, tables_dir: str) -> DataFrame:

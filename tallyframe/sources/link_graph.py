@@ -31,10 +31,9 @@ def number_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     Rows carry no order, so the position is rebuilt from where each line was
     read: within one file split, a generated id rises by one per line; each
     split's first id and line count give, after a running sum over the splits
-    in (file, offset) order, the number of lines before it. The per-split
-    table has one row per split, so the only single-partition step is over a
-    table the size of the file listing, and the lines themselves never leave
-    their tasks except through the join with that table.
+    in (file, offset) order, the number of lines before it. That table has one
+    row per split, as the file listing has. It is computed first, so that Spark
+    knows its size when it plans the join and need not shuffle the lines.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     raw = (
@@ -56,13 +55,21 @@ def number_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         "block",
         "first_pos",
         F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("lines_before"),
-    )
+    ).persist()
+    offsets.count()
     return raw.join(offsets, ["file", "block"]).select(
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
         "line",
     )
 
 
+def unnumbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """``(line_no, line)`` for uses that need no positions: ``line_no`` is null."""
+    path_list = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.options(lineSep="\n").text(path_list)
+    return lines.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_titles(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """``(page_id, title)``: each line of the title files, numbered across files.
 

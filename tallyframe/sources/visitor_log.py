@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.text import blank_if_null, trim_control
+from tallyframe.sources.files import first_lines
 
 # The five name columns every visitor-log file must carry, as the header spells them.
 NAME_COLUMNS = ("NAMELAST", "NAMEFIRST", "NAMEMID", "visitee_namelast", "visitee_namefirst")
@@ -52,25 +53,10 @@ def clean_names(df: DataFrame) -> DataFrame:
 
 
 def _file_headers(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]]:
-    """``(file, first line)`` for every input file.
-
-    The first split of a file starts at byte 0, and its first row has the
-    smallest generated id within that split, so the header of each file is
-    found in one distributed pass; only one short line per file reaches the
-    driver, as a file listing would.
-    """
-    lines = (
-        spark.read.options(lineSep="\n")
-        .text(list(paths))
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.struct(F.monotonically_increasing_id().alias("pos"), F.col("value")).alias("row"),
-        )
-    )
-    firsts = lines.groupBy("file").agg(F.min("row").alias("row")).select("file", "row.value")
-    # The metadata column holds URIs, in which a space is written %20; readers take plain paths.
-    return [(unquote(r["file"]), r["value"]) for r in firsts.collect()]
+    """``(file, first line)`` for every input file that is not empty."""
+    # The listing holds URIs, in which a space is written %20; readers take plain paths.
+    files = [unquote(file) for file in spark.read.text(list(paths)).inputFiles()]
+    return [(file, line) for file, line in zip(files, first_lines(spark, files)) if line is not None]
 
 
 def _header_names(line: str) -> list[str]:

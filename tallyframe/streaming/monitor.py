@@ -13,13 +13,17 @@ State lives in Parquet under one root together with the stream checkpoint:
 
 * ``<root>/checkpoint``: the file source's progress (which files formed which
   batch);
-* ``<root>/state``: per-batch deltas, partitioned by ``batch_id`` and ``kind``;
+* ``<root>/state``: per-batch deltas, partitioned by ``span`` (ten batches), ``batch_id`` and ``kind``;
+* ``<root>/folded``: the deltas of all spans before a span, merged by key, so
+  that a batch reads these and its own span and not the whole history;
 * ``<root>/report``: the metrics row of each batch, partitioned by ``batch_id``.
 
 Each batch overwrites only its own partitions, so a batch replayed after a
 failure (the file source hands it the same files again) replaces what it had
 written instead of adding to it. Metrics after batch n read the deltas with
-``batch_id <= n``, so a replay of an old batch still reports the old numbers.
+``batch_id <= n``, so a replay reports the same numbers. Folded state and task
+status alternate between two slots: a new version replaces the one before the
+last, never the one it is made from.
 """
 
 from __future__ import annotations
@@ -36,9 +40,11 @@ from tallyframe.functions.event_fields import TASK_KEY, TIMED_TASK
 from tallyframe.operators.events import mean_of
 from tallyframe.operators.report import monitor_lines
 from tallyframe.sources.event_log import events as typed_events
+from tallyframe.sources.files import plain_path
 
 CHECKPOINT = "checkpoint"
 STATE = "state"
+FOLDED = "folded"
 REPORT = "report"
 TASK_STATUS = "task_status"
 
@@ -63,6 +69,9 @@ STATE_COLUMNS = (
     ("run_ms_count", "bigint"),
 )
 
+# Batches per span of the state; their deltas are folded together when the next span begins.
+SPAN_BATCHES = 10
+
 METRIC_COLUMNS = ("batch_id", "app_count", "event_type_count", "open_task_count", "mean_run_ms", "above_mean_count")
 
 
@@ -78,12 +87,11 @@ def file_lines(spark: SparkSession, watch_dir: str, max_files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(watch_dir)
     file_path = F.col("_metadata.file_path")
-    relative = F.regexp_extract(file_path, r"^.*?" + _escape_regex(os.path.abspath(watch_dir)) + r"/(.*)$", 1)
-    return lines.select(F.when(relative == "", file_path).otherwise(relative).alias("path"), "value")
-
-
-def _escape_regex(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in text)
+    # File paths are URIs: a file system's name, then the path with odd characters encoded.
+    path = F.url_decode(F.replace(F.regexp_replace(file_path, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    folder = plain_path(spark, watch_dir).rstrip("/") + "/"
+    relative = F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1))).otherwise(path)
+    return lines.select(relative.alias("path"), "value")
 
 
 def _typed(kind: str, df: DataFrame) -> DataFrame:
@@ -130,10 +138,45 @@ def write_partition(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
-def state_upto(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """The state deltas of batches 0..``batch_id`` (all when None)."""
-    state = spark.read.parquet(os.path.join(root, STATE))
-    return state if batch_id is None else state.where(F.col("batch_id") <= batch_id)
+def all_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """The state deltas of every batch."""
+    return spark.read.parquet(os.path.join(root, STATE))
+
+
+def _newest_slot(stored: DataFrame | None, before: int) -> tuple[int, int] | None:
+    """``(version, slot)`` of the newest version below ``before`` in a table of two slots."""
+    if stored is None:
+        return None
+    newest = stored.where(F.col("version") < before).agg(F.max(F.struct("version", "slot")).alias("newest")).first()["newest"]
+    return tuple(newest) if newest else None
+
+
+def recent_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """State rows that give the metrics after ``batch_id``: the folded past and the deltas of its span.
+
+    The first batch of a span folds all earlier spans. They are complete by
+    then, so folding them again after a failure gives the same rows.
+    """
+    span = batch_id // SPAN_BATCHES
+    state, folder = spark.read.parquet(os.path.join(root, STATE)), os.path.join(root, FOLDED)
+    columns = ["kind", *(name for name, _ in STATE_COLUMNS)]
+    own = state.where((F.col("span") == span) & (F.col("batch_id") <= batch_id)).select(*columns)
+    if span == 0:
+        return own
+    stored = _read_if_present(spark, folder)
+    version, slot = _newest_slot(stored, span + 1) or (0, 1)
+    if version < span:
+        rows = state.where((F.col("span") >= version) & (F.col("span") < span)).select(*columns)
+        if version:
+            rows = rows.unionByName(stored.where(F.col("slot") == slot).select(*columns))
+        sums = ("closed", "run_ms_sum", "run_ms_count")
+        merged = rows.groupBy(*(c for c in columns if c not in sums)).agg(
+            F.max("closed").alias("closed"), *(F.sum(c).alias(c) for c in sums[1:])
+        )
+        slot = 1 - slot
+        write_partition(merged.withColumns({"version": F.lit(span), "slot": F.lit(slot)}), folder, "slot")
+        stored = spark.read.parquet(folder)
+    return own.unionByName(stored.where(F.col("slot") == slot).select(*columns))
 
 
 def metrics_from_state(spark: SparkSession, state: DataFrame, batch_id: int) -> DataFrame:
@@ -179,11 +222,10 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
     """Merge one batch into the task-status table by task key.
 
-    Version n of the table (partition ``version=n``) is the newest version
-    before it merged with batch n by a full outer join on the task key; batches
-    without lines leave no version. Rewriting version n
-    from the same inputs gives the same rows, so a replayed batch changes
-    nothing; the versions before it are left as they were.
+    Version n of the table is the newest version before it merged with batch n
+    by a full outer join on the task key; batches without lines leave no
+    version. The last two versions are kept, so a replayed batch starts from
+    the same version as before and changes nothing.
     """
     incoming = (
         events.where(" AND ".join(f"{c} IS NOT NULL" for c in TASK_KEY))
@@ -193,9 +235,9 @@ def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_i
     )
     table = os.path.join(root, TASK_STATUS)
     stored = _read_if_present(spark, table)
-    earlier = stored.where(F.col("version") < batch_id).agg(F.max("version")).first()[0] if stored is not None else None
+    earlier = _newest_slot(stored, batch_id)
     old = (
-        stored.where(F.col("version") == earlier).select(
+        stored.where(F.col("slot") == earlier[1]).select(
             *TASK_KEY,
             F.when(F.col("status") == "open", 0).otherwise(1).alias("old_closed"),
             "first_batch",
@@ -222,18 +264,16 @@ def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_i
         F.col("first_batch").cast("bigint"),
         F.col("last_batch").cast("bigint"),
         F.lit(batch_id).cast("bigint").alias("version"),
+        F.lit(1 - earlier[1] if earlier else 0).alias("slot"),
     )
-    # The new version reads the previous one; materialise it before the write
-    # so the overwrite never reads the partition it is replacing.
-    snapshot = snapshot.checkpoint(eager=True) if old is not None else snapshot
-    write_partition(snapshot, table, "version")
+    write_partition(snapshot, table, "slot")
 
 
 def latest_task_status(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of the task-status table."""
     stored = spark.read.parquet(os.path.join(root, TASK_STATUS))
     newest = stored.agg(F.max("version")).scalar()
-    return stored.where(F.col("version") == newest).drop("version")
+    return stored.where(F.col("version") == newest).drop("version", "slot")
 
 
 def process_batch(
@@ -249,13 +289,13 @@ def process_batch(
         return
     events = typed_events(lines, keep=()).persist()
     try:
-        deltas = batch_deltas(events).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_partition(deltas, os.path.join(root, STATE), "batch_id", "kind")
+        place = {"span": F.lit(batch_id // SPAN_BATCHES), "batch_id": F.lit(batch_id).cast("bigint")}
+        write_partition(batch_deltas(events).withColumns(place), os.path.join(root, STATE), "span", "batch_id", "kind")
         if keep_task_status:
             merge_task_status(spark, root, events, batch_id)
     finally:
         events.unpersist()
-    metrics = metrics_from_state(spark, state_upto(spark, root, batch_id), batch_id)
+    metrics = metrics_from_state(spark, recent_state(spark, root, batch_id), batch_id)
     write_partition(metrics, os.path.join(root, REPORT), "batch_id")
     if on_report is not None:
         on_report(report(spark, root).where(F.col("batch_id") == batch_id))
@@ -277,13 +317,26 @@ def start_monitor(
     on_report: Callable[[DataFrame], None] | None = print_report,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the monitor over ``watch_dir`` with its checkpoint and state under ``root``.
+    """Start the monitor over the event-log files that land in ``watch_dir``; see ``monitor_stream``."""
+    lines = file_lines(spark, watch_dir, max_files_per_trigger)
+    return monitor_stream(lines, root, available_now, trigger_seconds, keep_task_status, on_report)
 
-    By default a micro-batch runs every ``trigger_seconds`` when files have
+
+def monitor_stream(
+    lines: DataFrame,
+    root: str,
+    available_now: bool = False,
+    trigger_seconds: int = 1,
+    keep_task_status: bool = False,
+    on_report: Callable[[DataFrame], None] | None = print_report,
+) -> StreamingQuery:
+    """Start the monitor over any stream of lines in a column ``value``, with checkpoint and state under ``root``.
+
+    By default a micro-batch runs every ``trigger_seconds`` when lines have
     arrived; ``available_now`` processes what is there and stops. A restart
     with the same ``root`` resumes after the last committed batch.
     """
-    lines = file_lines(spark, watch_dir, max_files_per_trigger)
+    spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, root, batch, batch_id, keep_task_status, on_report)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.event_fields import TASK_KEY, TIMED_TASK
 from tallyframe.operators.events import mean_of
-from tallyframe.streaming.monitor import APPS, EVENT_TYPES, RUN_TIMES, TASKS, TIMED, latest_task_status, state_upto
+from tallyframe.streaming.monitor import APPS, EVENT_TYPES, RUN_TIMES, TASKS, TIMED, all_deltas, latest_task_status
 
 
 def _kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    state = state_upto(spark, root)
-    return state.where(F.col("kind") == kind)
+    return all_deltas(spark, root).where(F.col("kind") == kind)
 
 
 def app_count(spark: SparkSession, root: str) -> DataFrame:

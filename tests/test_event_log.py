@@ -56,8 +56,7 @@ def lines_frame(spark, batches):
 
 @pytest.mark.parametrize("upto", [0, 1, 2, 3])
 def test_batch_metrics_follow_the_trace(spark, upto):
-    lines = src.with_batch_id(lines_frame(spark, BATCHES[: upto + 1]))
-    ev = src.events(lines, keep=("log_path", "line_no", "batch_id"))
+    ev = src.events(lines_frame(spark, BATCHES[: upto + 1]), keep=("landed_ts",))
     apps, types, open_count, mean, above, retained = EXPECTED[upto]
     assert ops.app_count(ev).first()[0] == apps
     assert ops.event_type_count(ev).first()[0] == types
