@@ -20,17 +20,26 @@ from tallyframe.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents not predicted to be toxic; those without an id can't be judged and stay."""
+    """Documents not predicted to be toxic; of several with one id, or none, each is judged by its own text."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    toxic = toxicity.toxicity_scores(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(toxic.hint("merge"), "doc_id", "left_anti")
+    toxic = toxicity.toxicity_scores(docs, labels).where("predicted = 1")
+    toxic = toxic.select(F.col("doc_id").alias("_toxic_id"), F.col("text_hash").alias("_toxic_text")).hint("merge")
+    same = F.col("doc_id").eqNullSafe(F.col("_toxic_id")) & (F.xxhash64("text") == F.col("_toxic_text"))
+    return docs.join(toxic, same, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near-duplicates, the document with the smallest id; equal rows become one."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Of every group of near-duplicates, a document with the smallest id; null ids come last.
+
+    Ids can be null or repeat, so documents go by a hash of id and text. If two
+    hashes are ever equal, a copy too many may stay, but no document is lost.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_groups(keyed, shingle_words=3, max_bits=3, id_col="_row_key")
+    ids = keyed.select("_row_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")).alias("first")
+    kept = groups.distinct().join(ids.hint("merge"), "_row_key").groupBy("component_id").agg(first).select("first._row_key")
+    return keyed.join(kept.hint("merge"), "_row_key", "left_semi").dropDuplicates(["_row_key", "doc_id", "text"]).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

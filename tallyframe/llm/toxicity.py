@@ -144,13 +144,14 @@ def fit_logistic(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray)
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document; the models learn from the rows of ``labels(id_col, toxic)``.
 
-    Returns ``id_col``, ``score`` (0 to 1, higher means toxic is likelier) and
+    Returns ``id_col``, ``text_hash`` (xxhash64 of the text, which tells rows of
+    equal id apart), ``score`` (0 to 1, higher means toxic is likelier) and
     ``predicted`` (1 from a score of 0.5). A null, empty or wordless text has no
     evidence and scores low. Labels that are null or match no document are
     ignored; of several labels for one id, toxic wins. Other columns of either
     table are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic")).where("toxic IS NOT NULL")
     known = known.hint("merge")  # labels grow with the documents, so no size of them is sent to every executor
     counted = count_events(rows.join(known, "id").select("text", "toxic")).toPandas()
@@ -161,10 +162,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, most=CHUNK_BYTES):
             found = strongest_evidence(part.column("text").to_pylist(), ratios.value)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found)], ["id", "evidence"])
+            columns = [part.column("id"), part.column("text_hash"), pa.array(found)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "evidence"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    evidence = saved(rows.mapInArrow(per_batch, f"id {id_type}, evidence double"))
+    evidence = saved(rows.mapInArrow(per_batch, f"id {id_type}, text_hash long, evidence double"))
     tally = (
         evidence.join(known, "id")
         .groupBy(F.round(F.col("evidence") / EVIDENCE_STEP).alias("bin"))
@@ -173,4 +175,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     )
     slope, intercept = fit_logistic(*(tally[c].to_numpy(dtype=float) for c in ("bin", "toxic", "ordinary")))
     score = 1 / (1 + F.exp(-(F.col("evidence") * (slope / EVIDENCE_STEP) + intercept)))
-    return evidence.select(F.col("id").alias(id_col), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return evidence.select(F.col("id").alias(id_col), "text_hash", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -56,6 +56,7 @@ def test_pipeline_stages_take_effect(spark, scratch_dir):
     # Invented documents; the credential is made up.
     prose = " ".join(f"word{i}" for i in range(60))
     rows = [(1, prose), (2, prose), (3, "a quiet note password=abcd1234efgh"), (4, None)]
+    rows += [(3, "another text under an id already used"), (3, prose), (None, "no id but a text"), (None, "no id but a text")]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
@@ -63,5 +64,7 @@ def test_pipeline_stages_take_effect(spark, scratch_dir):
     for _, stage in corpus_pipeline.STAGES[:3]:
         kept = stage(spark, kept, scratch_dir)
         assert kept.columns == docs.columns
-    assert sorted(tuple(r)[:2] for r in kept.collect()) == [(1, prose), (3, "a quiet note [secret]"), (4, None)]
+    expected = {(1, prose), (3, "a quiet note [secret]"), (4, None), (3, "another text under an id already used"), (None, "no id but a text")}
+    found = [tuple(r)[:2] for r in kept.collect()]
+    assert len(found) == len(expected) and set(found) == expected
     assert corpus_pipeline.run(spark, scratch_dir).columns[-2:] == ["sequence_id", "offset"]
