@@ -1,26 +1,29 @@
-"""Toxicity scores from two Kneser-Ney character models, one per class.
-
-Both models predict each letter of a word from up to three letters before it,
-one trained on texts labelled toxic and one on ordinary texts. Where a class
-has not seen an expression, it backs off to continuation counts that both
-classes share, so a rare word counts as evidence only through the letter
-sequences that the classes use differently. A word's evidence is the
-difference of its two log-likelihoods divided by its length, and a document is
-as toxic as its most toxic word: a long text cannot dilute an insult.
-
-Letters fall into 31 classes, so a model has at most ``32 ** 4`` entries
-whatever the size of the corpus, and fits in every executor's memory.
+"""Toxicity scores from two Kneser-Ney models of words, one per class.
+
+One model learns from texts labelled toxic and one from ordinary texts. Each
+counts whole words and backs off, for words it has rarely seen, to their
+spelling: every letter is predicted from up to three letters before it, and
+letter sequences that a class has not seen back off to continuation counts
+that both classes share. A word's evidence is the difference of its two
+log-likelihoods divided by its length, and a document is as toxic as its most
+toxic word: a long text cannot dilute an insult.
+
+Word counts grow with the corpus and stay in a table. Letters fall into 31
+classes, so the spelling part has at most ``32 ** 4`` entries and fits in every
+executor's memory.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from tallyframe.llm.common import saved, text_slices
 SYMBOLS = 32
 ORDER = 4
 DISCOUNT = 0.75
+WORD_DISCOUNT = 4  # uses of a word by which a class does not yet know it: copied texts repeat chance words
+LEXICON_WORDS = 200_000  # telling words sent to every executor, at most; a longer list is joined
 CHUNK_BYTES = 1 << 20  # of text worked on at once; its arrays take about forty times as much
 EVIDENCE_STEP = 0.05  # width of the bins in which evidence is tallied for calibration
 
@@ -45,15 +50,17 @@ def symbol_table() -> np.ndarray:
     return table
 
 
-def letter_events(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def letter_events(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Every letter and word end of ``texts``, in order.
 
-    Returns the event's model entry, whether it ends a word, and the position
-    of the first event of each text.
+    Returns the event's model entry, whether it ends a word, the position of
+    the first event of each text, and the words in lower case.
     """
-    lengths = np.array([len(t or "") for t in texts], dtype=np.int64)
-    codes = np.frombuffer(("\n".join(t or "" for t in texts) + "\n").encode("utf-32-le", "replace"), dtype="<u4")
+    lowered = [(t or "").lower() for t in texts]
+    lengths = np.array([len(t) for t in lowered], dtype=np.int64)
+    codes = np.frombuffer(("\n".join(lowered) + "\n").encode("utf-32-le", "replace"), dtype="<u4")
     symbol = symbol_table()[codes]
+    words = np.where(symbol > 0, codes, np.uint32(ord(" "))).astype("<u4").tobytes().decode("utf-32-le").split()
     padded = np.concatenate((np.zeros(ORDER - 1, dtype=np.int32), symbol))
     before = [padded[ORDER - 1 - back : len(padded) - back].copy() for back in range(1, ORDER)]
     for nearer, farther in zip(before, before[1:]):
@@ -63,11 +70,15 @@ def letter_events(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
         entry += context * SYMBOLS**power
     event = (symbol > 0) | (before[0] > 0)
     text_start = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
-    return entry[event], symbol[event] == 0, np.concatenate(([0], np.cumsum(event)))[text_start]
+    return entry[event], symbol[event] == 0, np.concatenate(([0], np.cumsum(event)))[text_start], words
 
 
 def count_events(examples: DataFrame) -> DataFrame:
-    """``(entry, toxic, ordinary)``: how often each letter sequence occurs in ``examples(text, toxic)``."""
+    """``(entry, word, toxic, ordinary)``: uses of each letter sequence and of each word in ``examples(text, toxic)``.
+
+    A row counts either a letter sequence or a word; the other column is null.
+    """
+    names = ["entry", "word", "toxic", "ordinary"]
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, SYMBOLS**ORDER), dtype=np.int64)
@@ -76,15 +87,19 @@ def count_events(examples: DataFrame) -> DataFrame:
             texts = np.array(rows.column("text").to_pylist(), dtype=object)
             for label in (0, 1):
                 if (toxic == label).any():
-                    entries = letter_events(list(texts[toxic == label]))[0]
+                    entries, _, _, words = letter_events(list(texts[toxic == label]))
                     counts[label] += np.bincount(entries, minlength=counts.shape[1])
+                    used = Counter(words)
+                    uses, none = pa.array(used.values(), pa.int64()), pa.array(np.zeros(len(used), dtype=np.int64))
+                    both = [uses, none] if label else [none, uses]
+                    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used.keys(), pa.string()), *both], names)
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(counts[1, seen]), pa.array(counts[0, seen])], ["entry", "toxic", "ordinary"]
+            [pa.array(seen), pa.nulls(len(seen), pa.string()), pa.array(counts[1, seen]), pa.array(counts[0, seen])], names
         )
 
-    counted = examples.mapInArrow(per_partition, "entry long, toxic long, ordinary long")
-    return counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counted = examples.mapInArrow(per_partition, "entry long, word string, toxic long, ordinary long")
+    return counted.groupBy("entry", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -95,8 +110,8 @@ def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen, lower)
 
 
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Per model entry, the toxic log-probability minus the ordinary one."""
+def letter_chances(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-probability of every model entry, first in toxic and then in ordinary texts."""
     shape = (SYMBOLS,) * ORDER
     continuations = [(toxic + ordinary).reshape(shape)]
     while continuations[-1].ndim > 1:
@@ -104,22 +119,51 @@ def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     shared = np.full(SYMBOLS, 1 / SYMBOLS)
     for counts in reversed(continuations[1:]):
         shared = _interpolated(counts, shared)
-    ratio = np.log(_interpolated(toxic.reshape(shape), shared)) - np.log(_interpolated(ordinary.reshape(shape), shared))
-    return ratio.ravel().astype(np.float32)
+    return np.stack([np.log(_interpolated(counts.reshape(shape), shared)).ravel() for counts in (toxic, ordinary)]).astype(np.float32)
 
 
-def strongest_evidence(texts: list[str | None], ratios: np.ndarray) -> np.ndarray:
-    """Per text, the highest evidence of any word; 0 for a text without words."""
-    entry, ends, text_start = letter_events(texts)
+def telling_words(words: DataFrame, chances: Broadcast) -> DataFrame:
+    """``(word, evidence)`` for words whose own counts are stronger evidence of toxicity than their spelling.
+
+    ``words`` holds ``word`` and its uses in ``toxic`` and ``ordinary`` texts.
+    Without texts of both classes there are no such words.
+    """
+    classes = ("toxic", "ordinary")
+    sums = words.agg(*(F.sum(c) for c in classes), *(F.sum(F.least(F.col(c), F.lit(WORD_DISCOUNT))) for c in classes)).first()
+    if not sums[0] or not sums[1]:
+        return words.select("word", F.lit(0.0).alias("evidence")).where(F.lit(False))
+    total, spread = np.log(np.array(sums, dtype=float)).reshape(2, 2, 1)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "word", CHUNK_BYTES):
+            entry, _, starts, _ = letter_events(part.column("word").to_pylist())
+            length = np.diff(np.append(starts, len(entry)))
+            spelled = np.add.reduceat(chances.value[:, entry].astype(np.float64), starts, axis=1)
+            uses = np.stack([part.column(c).to_numpy() for c in classes])
+            with np.errstate(divide="ignore"):  # a word that a class does not know has only its spelling there
+                known = np.log(np.maximum(uses - WORD_DISCOUNT, 0))
+            whole = np.logaddexp(known, spread + spelled) - total
+            evidence = (whole[0] - whole[1]) / length
+            telling = (uses[0] > WORD_DISCOUNT) & (evidence > np.maximum((spelled[0] - spelled[1]) / length, 0))
+            yield pa.RecordBatch.from_arrays([part.column("word").filter(pa.array(telling)), pa.array(evidence[telling])], ["word", "evidence"])
+
+    return words.mapInArrow(weigh, "word string, evidence double")
+
+
+def strongest_evidence(texts: list[str | None], ratios: np.ndarray, lexicon: dict[str, float]) -> np.ndarray:
+    """Per text, the highest evidence of any word by its spelling or ``lexicon``; 0 for a text without words."""
+    entry, ends, text_start, words = letter_events(texts)
     stops = np.flatnonzero(ends) + 1
     if not len(stops):
         return np.zeros(len(texts))
     starts = np.concatenate(([0], stops[:-1]))
-    words = np.add.reduceat(ratios[entry].astype(np.float64), starts) / (stops - starts)
+    evidence = np.add.reduceat(ratios[entry].astype(np.float64), starts) / (stops - starts)
+    if lexicon:
+        evidence = np.maximum(evidence, np.fromiter((lexicon.get(w, -np.inf) for w in words), dtype=np.float64, count=len(words)))
     first = np.searchsorted(starts, text_start)
     some = np.append(first[1:], len(words)) > first
     out = np.zeros(len(texts))
-    out[some] = np.maximum.reduceat(words, first[some])
+    out[some] = np.maximum.reduceat(evidence, first[some])
     return out
 
 
@@ -141,7 +185,9 @@ def fit_logistic(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray)
     return float(weights[0]), float(weights[1])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lexicon_words: int = LEXICON_WORDS
+) -> DataFrame:
     """Score every document; the models learn from the rows of ``labels(id_col, toxic)``.
 
     Returns ``id_col``, ``text_hash`` (xxhash64 of the text, which tells rows of
@@ -149,24 +195,38 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ``predicted`` (1 from a score of 0.5). A null, empty or wordless text has no
     evidence and scores low. Labels that are null or match no document are
     ignored; of several labels for one id, toxic wins. Other columns of either
-    table are ignored.
+    table are ignored. Up to ``lexicon_words`` telling words are looked up on
+    the executors; more are joined, with the same scores.
     """
+    context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic")).where("toxic IS NOT NULL")
     known = known.hint("merge")  # labels grow with the documents, so no size of them is sent to every executor
-    counted = count_events(rows.join(known, "id").select("text", "toxic")).toPandas()
+    counted = saved(count_events(rows.join(known, "id").select("text", "toxic")))
+    letters = counted.where("word IS NULL").toPandas()
     counts = np.zeros((2, SYMBOLS**ORDER))
-    counts[:, counted["entry"]] = counted[["toxic", "ordinary"]].to_numpy().T
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts))
+    counts[:, letters["entry"].astype(int)] = letters[["toxic", "ordinary"]].to_numpy().T
+    chances = context.broadcast(letter_chances(*counts))
+    telling = saved(telling_words(counted.where("word IS NOT NULL").drop("entry"), chances))
+    looked_up = telling.count() <= lexicon_words
+    lexicon = context.broadcast(dict(map(tuple, telling.collect())) if looked_up else {})
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = chances.value[0] - chances.value[1]
         for part in text_slices(batches, most=CHUNK_BYTES):
-            found = strongest_evidence(part.column("text").to_pylist(), ratios.value)
-            columns = [part.column("id"), part.column("text_hash"), pa.array(found)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "evidence"])
+            texts = part.column("text").to_pylist()
+            words = [None if looked_up else list(set(letter_events([text])[3])) for text in texts]
+            found = pa.array(strongest_evidence(texts, ratios, lexicon.value))
+            columns = [part.column("id"), part.column("text_hash"), found, pa.array(words, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "evidence", "words"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    evidence = saved(rows.mapInArrow(per_batch, f"id {id_type}, text_hash long, evidence double"))
+    evidence = saved(rows.mapInArrow(per_batch, f"id {id_type}, text_hash long, evidence double, words array<string>"))
+    if not looked_up:
+        uses = evidence.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.explode("words").alias("word"))
+        own = uses.join(telling.withColumnRenamed("evidence", "own"), "word").groupBy("_id", "_hash").agg(F.max("own").alias("own"))
+        same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+        evidence = evidence.join(own, same, "left").withColumn("evidence", F.greatest("evidence", "own"))
     tally = (
         evidence.join(known, "id")
         .groupBy(F.round(F.col("evidence") / EVIDENCE_STEP).alias("bin"))
