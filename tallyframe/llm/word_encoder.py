@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Remembered words per Python worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+# Remembered words per Python worker, about 250 bytes each; beyond it the memory
+# starts anew. Workers outlive their tasks, so all they meet adds up.
+REMEMBERED_WORDS = 300_000
 
 LATIN = "a-zß-öø-ɏ"
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-įıĲ-ɏ]+")
