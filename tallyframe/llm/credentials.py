@@ -29,8 +29,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ADDED_COLUMNS = "secrets array<struct<kind: string, start: bigint, end: bigint>>, clean_text string"
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings judged by their tokens: 20 or more characters of the usual encodings.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+# Strings judged by their tokens: 20 or more characters of the usual encodings. An equals sign
+# is part of a string only as padding at its end; otherwise it parts a name from its value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 # Digests of 32, 40, 56, 64, 96 or 128 hexadecimal digits, UUIDs, and names made of words and short numbers.
 HARMLESS = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
