@@ -1,8 +1,9 @@
-"""Licence notices in text, by a classifier of paragraphs and a comparison with known wordings.
+"""Licence notices in text, by a classifier of passages and a comparison with known wordings.
 
-A logistic regression over the words and word pairs of a paragraph says which
+A logistic regression over the words and word pairs of a passage says which
 licence family it belongs to, or none. A prediction counts only if the
-paragraph also holds most words of one of that family's known notices.
+passage also holds most words of one of that family's known notices. Notices
+are often wrapped, so a passage is a line or several neighbouring lines.
 Everything runs as DataFrame operations inside Spark.
 """
 
@@ -12,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -39,6 +40,7 @@ NOTICES = {
     ],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License, version 2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "bsd": [
@@ -80,8 +82,10 @@ OTHER_MENTIONS = [
     "The restaurant was licensed to serve wine in 2004",
 ]
 
-# Every notice holds one of these; paragraphs without them are not classified.
-MARKS = r"(?i)licen[sc]e|\bGPL\b|permission is hereby|redistribution and use|public domain|\bCC0\b"
+# Every notice holds one of these; passages without them are not classified.
+MARKS = r"(?i)licen[sc]e|\bGPL\b|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|\bCC0\b"
+MOST_LINES = 4  # over which a notice may be wrapped
+MOST_WORDS = 25  # of a known notice; what lies farther from a line break is not part of a notice across it
 MIN_WORDS_FOUND = 0.75
 MIN_PROBABILITY = 0.5
 
@@ -110,13 +114,49 @@ def train(spark: SparkSession) -> PipelineModel:
     return Pipeline(stages=steps).fit(table.withColumn("words", words(F.col("text"))).cache())
 
 
+def passages(lines: Column, line_words: Column) -> Column:
+    """Every line, and every run of up to ``MOST_LINES`` lines without a wordless one, that mentions a licence.
+
+    An array of ``first`` and ``last`` line, ``words`` and ``notice``. Of a run's
+    first and last line, ``words`` holds only those nearest to the line breaks.
+    """
+
+    def passage(first: Column, count: int) -> Column:
+        text = F.array_join(F.slice(lines, first + 1, count), "\n")
+        if count == 1:
+            near = F.get(line_words, first)
+        else:
+            opening, closing = F.get(line_words, first), F.get(line_words, first + count - 1)
+            opening = F.slice(opening, F.greatest(F.size(opening) - MOST_WORDS, F.lit(0)) + 1, F.lit(MOST_WORDS))
+            between = F.flatten(F.slice(line_words, first + 2, count - 2))
+            near = F.concat(opening, between, F.slice(closing, 1, MOST_WORDS))
+        whole = F.forall(F.slice(line_words, first + 1, count), lambda found: F.size(found) > 0) if count > 1 else F.lit(True)
+        inside = (first + count <= F.size(lines)) & text.rlike(MARKS) & whole
+        return F.when(inside, F.struct(first.alias("first"), (first + count - 1).alias("last"), near.alias("words"), text.alias("notice")))
+
+    starts = F.sequence(F.lit(0), F.size(lines) - 1)
+    return F.array_compact(F.flatten(F.transform(starts, lambda first: F.array(*(passage(first, n) for n in range(1, MOST_LINES + 1))))))
+
+
+def separate_notices(found: Column) -> Column:
+    """The confirmed passages that do not overlap: those that end first, and of these the shortest."""
+    start = F.struct(F.lit(-1).alias("end"), F.filter(found, lambda _: F.lit(False)).alias("kept"))
+
+    def step(state: Column, passage: Column) -> Column:
+        longer = F.struct(passage["last"].alias("end"), F.concat(state["kept"], F.array(passage)).alias("kept"))
+        return F.when(passage["confirmed"] & (passage["first"] > state["end"]), longer).otherwise(state)
+
+    return F.aggregate(found, start, step, lambda state: state["kept"])
+
+
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licence notices of every document, one row per line that mentions a licence.
+    """Licence notices of every document, and other lines that mention a licence.
 
-    Returns ``id_col``, ``line`` (from 0), ``family``, ``probability`` of that
-    family, ``words_found`` (the share of words of its closest known notice)
-    and ``notice``, the line's text. The family is ``unknown`` where the
-    classifier says so, is unsure, or no known notice confirms it. Documents
+    Returns ``id_col``, ``line`` (the first one, from 0), ``family``,
+    ``probability`` of that family, ``words_found`` (the share of words of its
+    closest known notice) and ``notice``, the text of its line or lines. The
+    family is ``unknown`` for a line where the classifier says so, is unsure, or
+    no known notice confirms it, and which no wrapped notice takes in. Documents
     without such lines, and null texts, return no row. Other columns are
     ignored.
     """
@@ -124,26 +164,46 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     model = train(spark)
     families = model.stages[0].labels
     scorer = PipelineModel(model.stages[1:])
-    lines = (
-        docs.where(F.col(text_col).rlike(MARKS))
-        .select(F.col(id_col), F.posexplode(F.split(text_col, "\n")).alias("line", "notice"))
-        .where(F.col("notice").rlike(MARKS))
-        .withColumn("words", words(F.col("notice")))
+    # Columns out of a generator are computed once, however often later steps use them.
+    lines = F.split(text_col, "\n")
+    texts = docs.where(F.col(text_col).rlike(MARKS)).select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        F.inline(F.array(F.struct(lines.alias("lines"), F.transform(lines, words).alias("line_words")))),
     )
-    scored = scorer.transform(lines).withColumn("chances", vector_to_array("probability"))
+    scored = scorer.transform(texts.select("row", "id", F.inline(passages(F.col("lines"), F.col("line_words")))))
+    scored = scored.withColumn("chances", vector_to_array("probability"))
     place = F.col("prediction").cast("int")
     known = F.array(*(
         F.array(*(F.array_distinct(words(F.lit(text))) for text in NOTICES[family])) if family in NOTICES else F.array().cast("array<array<string>>")
         for family in families
     ))
-    found = F.array_max(F.transform(F.get(known, place), lambda notice: F.size(F.array_intersect("words", notice)) / F.size(notice)))
+    share = F.array_max(F.transform(F.get(known, place), lambda notice: F.size(F.array_intersect("words", notice)) / F.size(notice)))
     named = scored.select(
-        id_col,
-        "line",
+        "row",
+        "id",
+        "last",
+        "first",
         F.get(F.lit(families), place).alias("family"),
         F.get("chances", place).alias("probability"),
-        F.coalesce(found, F.lit(0.0)).alias("words_found"),
+        F.coalesce(share, F.lit(0.0)).alias("words_found"),
         "notice",
     )
     confirmed = (F.col("probability") >= MIN_PROBABILITY) & (F.col("words_found") >= MIN_WORDS_FOUND)
-    return named.withColumn("family", F.when(confirmed, F.col("family")).otherwise(UNKNOWN))
+    named = named.withColumn("confirmed", confirmed).where("confirmed OR first = last")
+    # A wrapped notice reaches as far as wider passages from its first line name the same family.
+    wider = F.max(F.when(F.col("confirmed"), F.col("last"))).over(Window.partitionBy("row", "first", "family"))
+    named = named.withColumn("reach", F.when(F.col("first") < F.col("last"), wider).otherwise(F.col("last")))
+    order = F.struct("last", (-F.col("first")).alias("shortest"), "first", "reach", "confirmed", "family", "probability", "words_found", "notice")
+    gathered = named.groupBy("row", "id").agg(F.array_sort(F.collect_list(order)).alias("found"))
+    kept = gathered.select("id", F.inline(F.array(F.struct("found", separate_notices(F.col("found")).alias("kept")))))
+    taken_in = lambda line: F.exists("kept", lambda notice: line["first"].between(notice["first"], notice["reach"]))
+    others = F.filter("found", lambda line: ~line["confirmed"] & ~taken_in(line))
+    return kept.select("id", F.inline(F.concat("kept", others))).select(
+        F.col("id").alias(id_col),
+        F.col("first").alias("line"),
+        F.when(F.col("confirmed"), F.col("family")).otherwise(UNKNOWN).alias("family"),
+        "probability",
+        "words_found",
+        "notice",
+    )
