@@ -42,13 +42,14 @@ def pre_tokens(texts: pa.Array) -> pa.ListArray:
     """Each text as words led by their white space, punctuation at a word's end by itself.
 
     All cuts are places where the tokenizer's own split pattern cuts too. Texts
-    holding the mark used for cutting stay whole.
+    holding the mark used for cutting stay whole. How a text is cut never
+    depends on the texts beside it.
     """
     texts = texts.fill_null("")
     marked = pc.replace_substring_regex(texts, WHITE_SPACE, CUT + r"\1")
     marked = pc.binary_join_element_wise(marked, "", CUT)
-    if not pc.any(pc.match_substring(texts, "<|")).as_py():  # may begin a special token
-        marked = pc.replace_substring_regex(marked, CLOSING_MARKS, rf"\1{CUT}\2{CUT}")
+    special = pc.match_substring(texts, "<|")  # may begin a special token
+    marked = pc.if_else(special, marked, pc.replace_substring_regex(marked, CLOSING_MARKS, rf"\1{CUT}\2{CUT}"))
     cut = pc.split_pattern(marked, CUT)
     if pc.any(pc.match_substring(texts, CUT)).as_py():
         cut = pa.array([[t] if CUT in t else c for t, c in zip(texts.to_pylist(), cut.to_pylist())], cut.type)
@@ -133,13 +134,15 @@ def count_tokens(
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     parts = rows.mapInArrow(split_counts, f"row long, id {id_type}, word string, uses long, found long, n_bytes long")
-    counted = parts.join(words.select("word", "tokens"), "word", "left")
+    missing = F.raise_error(F.concat(F.lit("not in the vocabulary: "), "word"))
+    tokens = F.when(F.col("uses") == 0, F.lit(0)).when(F.col("tokens").isNull(), missing).otherwise(F.col("uses") * F.col("tokens"))
+    counted = parts.join(words.select("word", "tokens"), "word", "left").withColumn("tokens", tokens)
     return (
         counted.groupBy("row")
         .agg(
             F.max("id").alias(id_col),
             F.sum("n_bytes").alias("n_bytes"),
-            F.sum(F.col("found") + F.col("uses") * F.coalesce("tokens", F.lit(0))).alias("n_tokens"),
+            F.sum(F.col("found") + F.col("tokens")).alias("n_tokens"),
         )
         .drop("row")
     )

@@ -41,6 +41,21 @@ def test_token_counts_equal_the_library(spark, frequent):
     assert found == sorted(expected)
 
 
+def test_texts_are_cut_alike_beside_any_others():
+    # Made-up chat markup.
+    alone, beside = (token_count.pre_tokens(pa.array(texts)) for texts in (["Well, yes."], ["Well, yes.", "<|user|> Hi!"]))
+    assert alone[0].as_py() == beside[0].as_py()
+    assert "<|user|>" in beside[1].as_py()
+
+
+def test_words_missing_from_the_vocabulary_are_an_error(spark, monkeypatch):
+    whole = token_count.vocabulary
+    monkeypatch.setattr(token_count, "vocabulary", lambda *args: whole(*args).where("word <> ' lost'"))
+    docs = spark.createDataFrame([(1, "a word lost")], "doc_id long, text string")
+    with pytest.raises(Exception, match="not in the vocabulary:  lost"):
+        token_count.count_tokens(docs).collect()
+
+
 def test_bins_hold_everything_once_and_are_few():
     draw = np.random.default_rng(0)
     for lengths in (draw.integers(1, 4097, 1500), draw.integers(1300, 2100, 400), np.full(9, 4096), np.array([], dtype=np.int64)):
