@@ -7,7 +7,7 @@ places as their shingle sets overlap (their Jaccard similarity).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,20 @@ BAND_ROWS = 5  # pairs of similarity 0.8 share one of 25 bands in all but one of
 EMPTY = np.uint32(0xFFFFFFFF)
 
 
-def shingle_hashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, split at any white space."""
+    return pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+
+
+def shingle_hashes(
+    texts: pa.Array, shingle_words: int = SHINGLE_WORDS, split: Callable[[pa.Array], pa.Array] = split_words
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all word shingles of ``texts``, and how many each text has.
 
-    Words are split at white space. A text with fewer words than a shingle has
-    one shingle of all its words; one without words has none.
+    ``split`` finds the words. A text with fewer words than a shingle has one
+    shingle of all its words; one without words has none.
     """
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
+    words = split(texts.fill_null(""))
     coded = words.flatten().dictionary_encode()
     distinct = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), dtype=np.uint64)
     blank = distinct == xxhash.xxh64_intdigest("")
@@ -45,7 +52,7 @@ def shingle_hashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> tuple
     mixed = np.zeros(len(hashed), dtype=np.uint64)
     for step in range(shingle_words):
         later = np.zeros_like(mixed)
-        later[: len(hashed) - step] = hashed[step:]
+        later[: max(len(hashed) - step, 0)] = hashed[step:]
         later[left <= step] = 0
         mixed = (mixed ^ later) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)

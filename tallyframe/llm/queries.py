@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import credentials, licenses, lsh_forest, mixing, packing, simhash, token_count, toxicity
+from tallyframe.llm import circulant, credentials, licenses, lsh_forest, mixing, packing, simhash, token_count, toxicity, whitening
 from tallyframe.sources.tables import read_table
 
 
@@ -68,3 +68,22 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     counted = token_count.count_tokens(read_table(spark, tables_dir, "documents"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all, one row each, scaled to variance 1.
+
+    ``deviation`` is null where it exceeds a long, from tens of millions of vectors on.
+    """
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    rows = whitened.select("vec_id", "n", "deviation", "identity_error", values)
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "value.whitened", "value.explained", "identity_error",
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, and the one to keep of each."""
+    return circulant.near_duplicate_groups(read_table(spark, tables_dir, "documents"), min_percent=85, shingle_words=5)

@@ -100,3 +100,12 @@ def test_alike_pairs_equal_brute_force(spark):
         if left and right and len(left & right) / len(left | right) >= 0.8:
             expected.add((a, b))
     assert {(r.a, r.b) for r in pairs.collect()} == expected and expected
+
+
+@pytest.mark.parametrize("words", range(7))
+def test_shingles_of_few_words(words):
+    text = " ".join(WORDS[:words])
+    hashes, counts = minhash.shingle_hashes(pa.array([text]))
+    assert len(hashes) == counts[0] == len(shingles(text))
+    both, _ = minhash.shingle_hashes(pa.array([text, None, "one two"]))
+    assert set(hashes) <= set(both) and minhash.signatures(pa.array([text])).shape == (1, minhash.PERMUTATIONS)
