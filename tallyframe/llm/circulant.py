@@ -86,28 +86,31 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int, rows_per_band: int, id_col: str, text_col: str) -> DataFrame:
-    """Every document's set of shingle hashes, a hash of that set, its band keys and its sketch, as a stored table."""
+def _read(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+
+def _sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], pa.Array]:
+    """Shingle hashes of all texts, their counts, and each text's distinct ones with a hash of that set."""
+    hashes, counts = shingle_hashes(texts, shingle_words, ascii_words)
+    sets = [np.unique(h) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+    return hashes, counts, sets, pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64())
+
+
+def signed_sets(rows: DataFrame, shingle_words: int, rows_per_band: int) -> DataFrame:
+    """For every row of ``rows(id, text)`` the size of its shingle set, a hash of the set, its band keys and its sketch."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, most=SLICE_BYTES):
-            hashes, counts = shingle_hashes(part.column("text"), shingle_words, ascii_words)
-            sets = [np.unique(h) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+            hashes, counts, sets, named = _sets(part.column("text"), shingle_words)
             signed = signatures(hashes, counts)
             sketch = np.packbits((signed & 1).astype(bool), axis=1).view(np.int64)
-            columns = {
-                "id": part.column("id"),
-                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "shingle_set": pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
-                "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                "bands": pa.array(list(band_keys(signed, rows_per_band)), pa.list_(pa.int64())),
-            }
-            columns |= {name: pa.array(sketch[:, i]) for i, name in enumerate(SKETCH)}
-            yield pa.RecordBatch.from_pydict(columns)
+            keys = pa.array(list(band_keys(signed, rows_per_band)), pa.list_(pa.int64()))
+            columns = {"id": part.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "shingle_set": named, "bands": keys}
+            yield pa.RecordBatch.from_pydict(columns | {name: pa.array(sketch[:, i]) for i, name in enumerate(SKETCH)})
 
-    schema = "id long, n_shingles long, shingle_set long, shingles array<long>, bands array<long>, "
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return _stored(rows.mapInArrow(per_batch, schema + ", ".join(f"{name} long" for name in SKETCH)))
+    schema = ["id long", "n_shingles long", "shingle_set long", "bands array<long>", *(f"{name} long" for name in SKETCH)]
+    return rows.mapInArrow(per_batch, ", ".join(schema))
 
 
 def _sketches_allow(left: str, right: str, percent: int) -> Column:
@@ -118,16 +121,23 @@ def _sketches_allow(left: str, right: str, percent: int) -> Column:
     return sum(differing[1:], differing[0]) <= most
 
 
-def _confirmed(pairs: DataFrame, marked: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The ``pairs(a, b)`` of shingle sets whose intersection is ``percent`` of their union or more.
 
-    Each set is taken from the first document that has it. ``a`` may be in very
+    Each set is made again from the first document that has it. ``a`` may be in very
     many pairs: its set then goes to several tasks, each with some of its partners.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct().join(firsts, "shingle_set")
-    wanted = wanted.withColumnRenamed("shingle_set", "wanted")
-    holds = (F.col("shingle_set") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first"))
-    sets = _stored(marked.select("id", "shingle_set", "shingles").join(wanted, holds, "left_semi").dropDuplicates(["shingle_set"]))
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, most=SLICE_BYTES):
+            _, _, sets, named = _sets(part.column("text"), shingle_words)
+            yield pa.RecordBatch.from_arrays([named, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["shingle_set", "shingles"])
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
+    wanted = _stored(distinct.select("shingle_set", "first").join(members, "shingle_set").select("first").distinct())
+    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("first")), "left_semi")
+    sets = texts.mapInArrow(per_batch, "shingle_set long, shingles array<long>").join(members, "shingle_set", "left_semi")
+    sets = _stored(sets.dropDuplicates(["shingle_set"]))
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).cast("int").alias("parts"))
     dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     left = dealt.select("a", "part").distinct().join(sets.select(F.col("shingle_set").alias("a"), F.col("shingles").alias("left")), "a")
@@ -156,37 +166,36 @@ def near_duplicate_groups(
     such rows only has a null ``component_id``, and they are kept. Other
     columns are ignored. Sets are told apart, and compared, by 64-bit hashes.
     """
-    marked = shingle_sets(docs, shingle_words, band_rows(min_percent / 100), id_col, text_col)
-    some = marked.where("n_shingles > 0")
-    firsts = _stored(some.groupBy("shingle_set").agg(F.min("id").alias("first")))
-    own = F.struct(*SKETCH).alias("own")
-    distinct = some.select("shingle_set", own, "bands").dropDuplicates(["shingle_set"])
-    filed = saved(distinct.select("shingle_set", "own", F.explode("bands").alias("band")))
-    met = saved(filed.join(filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"))
+    rows = _read(docs, id_col, text_col)
+    marked = _stored(signed_sets(rows, shingle_words, band_rows(min_percent / 100)))
+    same = [F.first(c).alias(c) for c in ("bands", *SKETCH)]
+    distinct = _stored(marked.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("id").alias("first"), *same))
+    sketched = lambda df, key: df.join(distinct.select(F.col("shingle_set").alias(key), F.struct(*SKETCH).alias(f"{key}_sketch")), key)
+    confirmed = lambda pairs: _confirmed(pairs, rows, distinct, min_percent, shingle_words)
+    filed = distinct.select("shingle_set", F.explode("bands").alias("band"))
+    met = _stored(filed.join(filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"))
 
     # The most typical member of a band is the one that meets most others over all bands.
     company = met.groupBy("shingle_set").agg(F.sum("members").alias("company"))
     rank = F.shiftleft("company", 20) + F.pmod("shingle_set", F.lit(1 << 20))
-    typical = met.select("band", "shingle_set").join(company, "shingle_set").groupBy("band").agg(F.max_by("shingle_set", rank).alias("hub"))
-    hubs = typical.join(met.select(F.col("band"), F.col("shingle_set").alias("hub"), F.col("own").alias("of_hub")), ["band", "hub"])
-    stars = met.join(saved(hubs), "band").where((F.col("shingle_set") != F.col("hub")) & _sketches_allow("own", "of_hub", min_percent))
-    stars = _stored(stars.select(F.col("hub").alias("a"), F.col("shingle_set").alias("b")).distinct())
-    links = saved(_confirmed(stars, marked, firsts, min_percent))
+    typical = _stored(met.join(company, "shingle_set").groupBy("band").agg(F.max_by("shingle_set", rank).alias("hub")))
+    stars = met.join(typical, "band").where("shingle_set <> hub").select(F.col("hub").alias("a"), F.col("shingle_set").alias("b")).distinct()
+    stars = sketched(sketched(stars, "a"), "b").where(_sketches_allow("a_sketch", "b_sketch", min_percent))
+    links = saved(confirmed(_stored(stars.select("a", "b"))))
 
     # Members of a band that are not in the group of its typical one may still be like others there.
     groups = connected_components(links)
-    placed = _with_group(met.select("band", "shingle_set", "own").join(typical, "band"), groups, "shingle_set", "group")
-    placed = saved(_with_group(placed, groups, "hub", "hub_group"))
-    side = lambda df, name: df.select("band", F.col("shingle_set").alias(name), F.col("group").alias(f"{name}_group"), F.col("own").alias(f"{name}_own"))
-    apart, others = side(placed.where("group <> hub_group"), "a"), side(placed, "b")
-    alike = (F.col("a_group") != F.col("b_group")) & _sketches_allow("a_own", "b_own", min_percent)
-    rest = apart.join(others, (apart["band"] == others["band"]) & alike)
-    rest = _stored(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    groups = connected_components(links.union(_confirmed(rest, marked, firsts, min_percent)))
-
-    grouped = _with_group(firsts, groups, "shingle_set", "group")
+    placed = _with_group(_with_group(met.drop("members").join(typical, "band"), groups, "shingle_set", "group"), groups, "hub", "hub_group")
+    apart = _stored(placed.where("group <> hub_group").select("band", F.col("shingle_set").alias("a"), F.col("group").alias("a_group")))
+    others = placed.join(apart.select("band").distinct(), "band", "left_semi").select("band", F.col("shingle_set").alias("b"), F.col("group").alias("b_group"))
+    alike = (F.col("a_group") != F.col("b_group")) & _sketches_allow("a_sketch", "b_sketch", min_percent)
+    left, right = sketched(apart, "a").withColumnRenamed("band", "a_band"), sketched(others, "b")
+    rest = left.join(right, (F.col("a_band") == F.col("band")) & alike).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    groups = connected_components(links.union(confirmed(_stored(rest.distinct()))))
+
+    grouped = _with_group(distinct.select("shingle_set", "first"), groups, "shingle_set", "group")
     named = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("shingle_set", "component_id")
-    rows = marked.select("id", "n_shingles", "shingle_set")
-    result = rows.where("n_shingles > 0").join(named, "shingle_set").select("id", "n_shingles", "component_id")
-    result = result.union(rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id")))
+    sized = marked.select("id", "n_shingles", "shingle_set")
+    result = sized.where("n_shingles > 0").join(named, "shingle_set").select("id", "n_shingles", "component_id")
+    result = result.union(sized.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id")))
     return result.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
