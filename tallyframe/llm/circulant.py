@@ -7,22 +7,26 @@ from one place further on for every coordinate.
 
 Documents that agree in a whole band of coordinates are candidates. In most
 bands a document meets copies of one text, so it is first compared only with
-the most typical member of each band. Documents that this leaves in different
-groups are then compared with each other. No pair of a band is passed over, yet
-the copies of one text never meet pair by pair.
+the most typical member of each band, the hub. Documents that this leaves in
+different groups are then compared with each other.
+
+Around some hubs there are thousands of such documents, too many to compare all
+pairs. They are told apart by what they do not share with the hub: if one of two
+similar documents is unlike the hub, they have more than half of the other's
+differences in common. So only pairs that share one of the rarer half are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from math import comb
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.common import checkpoint_folder, saved, text_slices
@@ -35,6 +39,8 @@ MISSED = 1e-6
 SLICE_BYTES = 1 << 20  # shingles of one slice stay in the processor's cache
 SKETCH = ("sketch_0", "sketch_1", "sketch_2")  # one bit of every coordinate
 PARTNERS_PER_TASK = 500
+# Hubs with more entries than this that are unlike them are searched by differences, with the same result.
+CROWDED = 2_000
 
 
 def ascii_words(texts: pa.Array) -> pa.Array:
@@ -114,15 +120,18 @@ def signed_sets(rows: DataFrame, shingle_words: int, rows_per_band: int) -> Data
 
 
 def _sketches_allow(left: str, right: str, percent: int) -> Column:
-    """False for pairs whose sketches differ in more bits than ``percent`` similar sets ever do (seven deviations)."""
+    """False for pairs whose sketches differ in more bits than all but ``MISSED`` of the ``percent`` similar pairs do."""
     share = (1 - percent / 100) / 2
-    most = ceil(COORDINATES * share + 7 * sqrt(COORDINATES * share * (1 - share)))
+    most, beyond = -1, 1.0
+    while beyond > MISSED:
+        most += 1
+        beyond -= comb(COORDINATES, most) * share**most * (1 - share) ** (COORDINATES - most)
     differing = [F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))) for name in SKETCH]
     return sum(differing[1:], differing[0]) <= most
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The ``pairs(a, b)`` of shingle sets whose intersection is ``percent`` of their union or more.
+def _with_shingles(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
+    """``pairs(a, b)`` of shingle sets with the shingles of either, ``left`` and ``right``.
 
     Each set is made again from the first document that has it. ``a`` may be in very
     many pairs: its set then goes to several tasks, each with some of its partners.
@@ -142,9 +151,36 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, percent:
     dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     left = dealt.select("a", "part").distinct().join(sets.select(F.col("shingle_set").alias("a"), F.col("shingles").alias("left")), "a")
     right = dealt.join(sets.select(F.col("shingle_set").alias("b"), F.col("shingles").alias("right")), "b")
+    return right.join(left, ["a", "part"]).drop("part")
+
+
+def _similar(percent: int) -> Column:
     common = F.size(F.array_intersect("left", "right"))
-    similar = 100 * common >= percent * (F.size("left") + F.size("right") - common)
-    return right.join(left, ["a", "part"]).where(similar).select("a", "b")
+    return 100 * common >= percent * (F.size("left") + F.size("right") - common)
+
+
+def _sharing_differences(family: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` around one hub that can be ``percent`` similar, ``a`` being unlike the hub.
+
+    ``family`` holds ``hub``, ``member``, ``grouped`` (whether it is in the hub's
+    group) and the shingles of both, ``left`` and ``right``. With D for a member's differences
+    from the hub, two similar members differ in at most s * (their sizes), s = (100 - percent) /
+    (100 + percent), and a's D is larger than s * (a's size + the hub's). So a shares more than
+    half of (b's D - s * (b's size - the hub's)), and one of any larger part of b's D.
+    """
+    apart = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
+    counted = family.select("hub", "member", "grouped", (F.size("right") - F.size("left")).alias("longer"), apart.alias("differences"))
+    size = F.size("differences")
+    least = F.floor((size - F.col("longer") * (100 - percent) / (100 + percent)) / 2)
+    each = counted.select("hub", "member", "grouped", (size - least).alias("indexed"), F.explode("differences").alias("difference"))
+    each = _stored(each)
+    common = each.groupBy("hub", "difference").agg(F.count("*").alias("holders"))
+    rarest_first = Window.partitionBy("hub", "member").orderBy("holders", "difference")
+    index = each.join(common.where("holders > 1"), ["hub", "difference"], "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
+    index = index.withColumn("place", F.row_number().over(rarest_first)).where("place <= indexed AND holders > 1")
+    unlike = each.where("NOT grouped").select("hub", "difference", F.col("member").alias("a"))
+    met = unlike.join(index.select("hub", "difference", F.col("member").alias("b")), ["hub", "difference"]).where("a <> b")
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _with_group(df: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
@@ -154,7 +190,7 @@ def _with_group(df: DataFrame, groups: DataFrame, key: str, name: str) -> DataFr
 
 
 def near_duplicate_groups(
-    docs: DataFrame, min_percent: int = 85, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_percent: int = 85, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text", crowded: int = CROWDED
 ) -> DataFrame:
     """Group documents whose sets of word shingles are ``min_percent`` similar (Jaccard), directly or through others.
 
@@ -171,7 +207,9 @@ def near_duplicate_groups(
     same = [F.first(c).alias(c) for c in ("bands", *SKETCH)]
     distinct = _stored(marked.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("id").alias("first"), *same))
     sketched = lambda df, key: df.join(distinct.select(F.col("shingle_set").alias(key), F.struct(*SKETCH).alias(f"{key}_sketch")), key)
-    confirmed = lambda pairs: _confirmed(pairs, rows, distinct, min_percent, shingle_words)
+    near = lambda df: sketched(sketched(df, "a"), "b").where(_sketches_allow("a_sketch", "b_sketch", min_percent)).select("a", "b")
+    compared = lambda pairs: _with_shingles(pairs, rows, distinct, shingle_words)
+    confirmed = lambda pairs: compared(_stored(pairs)).where(_similar(min_percent)).select("a", "b")
     filed = distinct.select("shingle_set", F.explode("bands").alias("band"))
     met = _stored(filed.join(filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"))
 
@@ -180,18 +218,20 @@ def near_duplicate_groups(
     rank = F.shiftleft("company", 20) + F.pmod("shingle_set", F.lit(1 << 20))
     typical = _stored(met.join(company, "shingle_set").groupBy("band").agg(F.max_by("shingle_set", rank).alias("hub")))
     stars = met.join(typical, "band").where("shingle_set <> hub").select(F.col("hub").alias("a"), F.col("shingle_set").alias("b")).distinct()
-    stars = sketched(sketched(stars, "a"), "b").where(_sketches_allow("a_sketch", "b_sketch", min_percent))
-    links = saved(confirmed(_stored(stars.select("a", "b"))))
+    links = saved(confirmed(near(stars)))
 
-    # Members of a band that are not in the group of its typical one may still be like others there.
+    # Members of a band that are not in the group of its hub may still be like others there.
     groups = connected_components(links)
     placed = _with_group(_with_group(met.drop("members").join(typical, "band"), groups, "shingle_set", "group"), groups, "hub", "hub_group")
-    apart = _stored(placed.where("group <> hub_group").select("band", F.col("shingle_set").alias("a"), F.col("group").alias("a_group")))
-    others = placed.join(apart.select("band").distinct(), "band", "left_semi").select("band", F.col("shingle_set").alias("b"), F.col("group").alias("b_group"))
+    apart = _stored(placed.where("group <> hub_group").select("hub", "band", F.col("shingle_set").alias("a"), F.col("group").alias("a_group")))
+    crowds = _stored(apart.groupBy("hub").agg((F.count("*") > crowded).alias("crowd")))
+    members = _stored(placed.join(crowds, "hub").select("hub", "crowd", "band", F.col("shingle_set").alias("b"), F.col("group").alias("b_group"), "hub_group"))
     alike = (F.col("a_group") != F.col("b_group")) & _sketches_allow("a_sketch", "b_sketch", min_percent)
-    left, right = sketched(apart, "a").withColumnRenamed("band", "a_band"), sketched(others, "b")
-    rest = left.join(right, (F.col("a_band") == F.col("band")) & alike).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    groups = connected_components(links.union(confirmed(_stored(rest.distinct()))))
+    left, right = sketched(apart.drop("hub").withColumnRenamed("band", "a_band"), "a"), sketched(members.where("NOT crowd"), "b")
+    few = left.join(right, (F.col("a_band") == F.col("band")) & alike).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    family = _stored(members.where("crowd AND hub <> b").select(F.col("hub").alias("a"), "b", (F.col("b_group") == F.col("hub_group")).alias("grouped")).distinct())
+    family = compared(family.select("a", "b")).join(family, ["a", "b"]).withColumnsRenamed({"a": "hub", "b": "member"})
+    groups = connected_components(links.union(confirmed(few.union(near(_sharing_differences(family, min_percent))).distinct())))
 
     grouped = _with_group(distinct.select("shingle_set", "first"), groups, "shingle_set", "group")
     named = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("shingle_set", "component_id")

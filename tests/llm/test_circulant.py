@@ -26,6 +26,12 @@ def made_up_texts():
         for _ in range(draw.randint(0, 3)):
             copy[draw.randrange(len(copy))] = draw.choice(WORDS)
         texts.append(" ".join(copy))
+    for variant in range(3):  # copies of a copy that is unlike the first text
+        copy = list(base)
+        for place in range(variant, 150, 30):
+            copy[place] = f"variant{variant}"
+        for cut in range(0, 12, 2):
+            texts.append(" ".join(copy[cut:]))
     for _ in range(15):
         words = draw.choices(WORDS, k=60)
         texts += [" ".join(words[: 60 - cut]) for cut in range(0, 12, 3)]
@@ -33,10 +39,11 @@ def made_up_texts():
     return [*texts, *texts[:30], None, "", " \t\n", "One", "one", "a b", "a b", "A\x0bB", "É é", "é é"]
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded", [circulant.CROWDED, 0])
+def test_groups_equal_brute_force(spark, crowded):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, band string")
-    rows = circulant.near_duplicate_groups(docs).collect()
+    rows = circulant.near_duplicate_groups(docs, crowded=crowded).collect()
     sets = {i: shingle_set(t) for i, t in enumerate(texts)}
     linked = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     expected = brute_components(sets, linked)
