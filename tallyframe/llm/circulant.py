@@ -40,7 +40,7 @@ SLICE_BYTES = 1 << 20  # shingles of one slice stay in the processor's cache
 SKETCH = ("sketch_0", "sketch_1", "sketch_2")  # one bit of every coordinate
 PARTNERS_PER_TASK = 500
 # Hubs with more entries than this that are unlike them are searched by differences, with the same result.
-CROWDED = 200
+CROWDED = 20
 
 
 def ascii_words(texts: pa.Array) -> pa.Array:
