@@ -1,8 +1,8 @@
-"""The Spark event-log fields the monitor reads, and how they are typed.
+"""The Spark event-log fields the jobs read, and how they are typed.
 
-A listener event is one JSON object per line. Only eight fields feed the
-metrics; the parse schema names just those, so the JSON reader skips the rest
-of each line (environment events can be very long) without building it.
+A listener event is one JSON object per line. A parse names only the fields it
+needs, so the JSON reader skips the rest of each line (environment events can be
+very long) without building it.
 """
 
 from __future__ import annotations
@@ -10,83 +10,73 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field names as Spark's event-log writer spells them.
-EVENT = "Event"
-APP_ID = "App ID"
-APP_NAME = "App Name"
-STAGE_ID = "Stage ID"
-TASK_INFO = "Task Info"
-TASK_ID = "Task ID"
-LAUNCH_TIME = "Launch Time"
-FINISH_TIME = "Finish Time"
-TASK_METRICS = "Task Metrics"
-RUN_TIME = "Executor Run Time"
-
-BAD_RECORD = "_bad_record"
-
-# String fields are read as VARIANT so that a number or object in their place
-# can be told apart from a real JSON string; integer fields as BIGINT, which the
-# reader fills from JSON integers only.
-PARSE_SCHEMA = (
-    f"`{EVENT}` VARIANT, `{APP_ID}` VARIANT, `{APP_NAME}` VARIANT, `{STAGE_ID}` BIGINT, "
-    f"`{TASK_INFO}` STRUCT<`{TASK_ID}`: BIGINT, `{LAUNCH_TIME}`: BIGINT, `{FINISH_TIME}`: BIGINT>, "
-    f"`{TASK_METRICS}` STRUCT<`{RUN_TIME}`: BIGINT>, `{BAD_RECORD}` STRING"
-)
-
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_RECORD}
-
-# The flat columns, in order, with their Spark types.
-FLAT_FIELDS = (
-    ("event", "string"),
-    ("app_id", "string"),
-    ("app_name", "string"),
-    ("stage_id", "bigint"),
-    ("task_id", "bigint"),
-    ("launch_ms", "bigint"),
-    ("finish_ms", "bigint"),
-    ("run_ms", "bigint"),
-)
-FLAT_NAMES = tuple(name for name, _ in FLAT_FIELDS)
+# Where each column is found in an event, as Spark's event-log writer spells it, and its type.
+FIELDS = {
+    "event": (("Event",), "string"),
+    "app_id": (("App ID",), "string"),
+    "app_name": (("App Name",), "string"),
+    "stage_id": (("Stage ID",), "bigint"),
+    "task_id": (("Task Info", "Task ID"), "bigint"),
+    "launch_ms": (("Task Info", "Launch Time"), "bigint"),
+    "finish_ms": (("Task Info", "Finish Time"), "bigint"),
+    "run_ms": (("Task Metrics", "Executor Run Time"), "bigint"),
+    "timestamp_ms": (("Timestamp",), "bigint"),
+    "executor_id": (("Executor ID",), "string"),
+    "end_reason": (("Task End Reason", "Reason"), "string"),
+}
+
+# The columns of a flat event table, in order.
+FLAT_NAMES = ("event", "app_id", "app_name", "stage_id", "task_id", "launch_ms", "finish_ms", "run_ms")
 
 # The task key of the open-task metric, and the identity of a timed task.
 TASK_KEY = ("stage_id", "task_id", "launch_ms")
 TIMED_TASK = ("stage_id", "task_id", "launch_ms", "run_ms")
 
 
-def _json_string(v: Column) -> Column:
-    """The text of a VARIANT that holds a JSON string; NULL for any other JSON type."""
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
+def parse_schema(names: tuple[str, ...]) -> str:
+    """The part of an event that holds the columns ``names``.
 
-
-def parsed_struct(value: Column) -> Column:
-    """Parse a raw line with the event schema (malformed text leaves BAD_RECORD set)."""
-    return F.from_json(value, PARSE_SCHEMA, PARSE_OPTIONS)
-
-
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the raw line is a JSON object.
-
-    A clean parse proves it. The reader also flags objects that merely hold an
-    ill-typed field, so only for flagged lines (rare) is the line parsed a second
-    time, for its top-level keys, which exist for objects alone.
+    String fields are read as VARIANT so that a number or object in their place
+    can be told apart from a real JSON string; integer fields as BIGINT, which the
+    reader fills from JSON integers only.
+    """
+    top: dict[str, dict[str, str] | str] = {}
+    for name in names:
+        path, kind = FIELDS[name]
+        kind = "variant" if kind == "string" else kind
+        if len(path) == 1:
+            top[path[0]] = kind
+        else:
+            top.setdefault(path[0], {})[path[1]] = kind
+    struct = lambda fields: ", ".join(f"`{f}`: {k if isinstance(k, str) else f'struct<{struct(k)}>'}" for f, k in fields.items())
+    return f"struct<{struct(top)}>"
+
+
+def parsed_elements(value: Column, names: tuple[str, ...]) -> Column:
+    """Raw lines read as the contents of a JSON array.
+
+    The reader stops after the first JSON value of a line. Inside brackets, text
+    after it makes a second element or an error, so one parse tells all.
     """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[BAD_RECORD].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(value).isNotNull())
-    )
-
-
-def flat_columns(parsed: Column, is_object: Column) -> list[Column]:
-    """The eight typed event columns; all NULL when the line is not a JSON object."""
-    exprs = {
-        "event": _json_string(parsed[EVENT]),
-        "app_id": _json_string(parsed[APP_ID]),
-        "app_name": _json_string(parsed[APP_NAME]),
-        "stage_id": parsed[STAGE_ID],
-        "task_id": parsed[TASK_INFO][TASK_ID],
-        "launch_ms": parsed[TASK_INFO][LAUNCH_TIME],
-        "finish_ms": parsed[TASK_INFO][FINISH_TIME],
-        "run_ms": parsed[TASK_METRICS][RUN_TIME],
-    }
-    return [F.when(is_object, exprs[name]).cast(kind).alias(name) for name, kind in FLAT_FIELDS]
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{parse_schema(names)}>")
+
+
+def is_json_object(value: Column, elements: Column) -> Column:
+    """True when the raw line is one JSON object and nothing else."""
+    # Trimming a set of characters walks the whole line, so only odd line ends get that far.
+    closed = value.endswith("}") | F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce((F.size(elements) == 1) & F.get(elements, 0).isNotNull() & closed, F.lit(False))
+
+
+def flat_columns(event: Column, names: tuple[str, ...]) -> list[Column]:
+    """The typed columns ``names`` of a parsed event, NULL for values of another JSON type."""
+    columns = []
+    for name in names:
+        path, kind = FIELDS[name]
+        field = event
+        for part in path:
+            field = field[part]
+        if kind == "string":
+            field = F.when(F.schema_of_variant(field) == F.lit("STRING"), field.cast("string"))
+        columns.append(field.alias(name))
+    return columns

@@ -1,7 +1,6 @@
 """Spark event logs: JSON lines, one listener event per line.
 
-``read_event_log`` turns raw lines into the eight typed fields the metrics
-read. A line that is not a JSON object (torn, empty, an array, a bare value)
+``read_event_log`` turns raw lines into the typed fields the metrics read. A line that is not a JSON object (torn, empty, an array, a bare value)
 gives NULL fields and keeps its text in ``corrupt_record``. A field that is
 absent, null or of the wrong JSON type is NULL; integer fields take JSON
 integers only.
@@ -12,44 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.event_fields import (
-    FLAT_NAMES,
-    flat_columns,
-    is_json_object,
-    parsed_struct,
-)
+from tallyframe.functions.event_fields import FLAT_NAMES, flat_columns, is_json_object, parsed_elements
 
 # Why a line cannot feed the metrics.
 MALFORMED = "malformed"
 NO_EVENT = "no_event"
 
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no")) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no"), fields: tuple[str, ...] = FLAT_NAMES
+) -> DataFrame:
     """Typed event fields for every line of ``lines`` (a frame with a ``value`` column).
 
-    Output: the ``keep`` columns, the eight fields, ``is_object`` and
+    Output: the ``keep`` columns, the ``fields``, ``is_object`` and
     ``corrupt_record``. Parsing happens once per line; the JSON reader skips
     the fields it is not asked for.
     """
-    # The parsed struct comes out of a generator (one row per line): Catalyst
+    # The parsed event comes out of a generator (one row per line): Catalyst
     # cannot push later filters below a Generate, so it never copies the JSON
     # parse into those filters and each line is parsed exactly once.
-    # The reader stops after the first JSON value; inside brackets, text after it
-    # makes a second element or an error.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
-    staged = lines.select(
-        *keep,
-        "value",
-        F.inline(F.array(F.struct(parsed_struct(F.col("value")).alias("_parsed"), F.coalesce(alone, F.lit(False)).alias("_alone")))),
-    )
-    flagged = staged.select(
-        *keep, "value", "_parsed", (F.col("_alone") & is_json_object(F.col("value"), F.col("_parsed"))).alias("is_object")
-    )
-    return flagged.select(
-        *keep,
-        *flat_columns(F.col("_parsed"), F.col("is_object")),
-        "is_object",
-        F.when(~F.col("is_object"), F.col("value")).alias("corrupt_record"),
+    value = F.col("value")
+    read = lines.select(*keep, *([] if "value" in keep else ["value"]), F.inline(F.array(F.struct(parsed_elements(value, fields).alias("_read")))))
+    flagged = read.withColumn("is_object", is_json_object(value, F.col("_read")))
+    event = F.when(F.col("is_object"), F.get("_read", 0))
+    return flagged.withColumn("_event", event).select(
+        *keep, *flat_columns(F.col("_event"), fields), "is_object", F.when(~F.col("is_object"), value).alias("corrupt_record")
     )
 
 
@@ -58,9 +44,11 @@ def read_event_log(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).drop("is_object")
 
 
-def events(lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no")) -> DataFrame:
-    """The typed fields of the lines that are JSON objects; other lines are ignored."""
-    return parse_lines(lines, keep).where("is_object").select(*keep, *FLAT_NAMES)
+def events(
+    lines: DataFrame, keep: tuple[str, ...] = ("log_path", "line_no"), fields: tuple[str, ...] = FLAT_NAMES
+) -> DataFrame:
+    """The typed ``fields`` of the lines that are JSON objects; other lines are ignored."""
+    return parse_lines(lines, keep, fields).where("is_object").select(*keep, *fields)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

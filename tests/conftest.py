@@ -1,4 +1,4 @@
-"""Shared fixtures: one local SparkSession and the folder of input tables."""
+"""Shared fixtures: one local SparkSession and new folders for files."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ import pytest
 from tallyframe.session import get_session
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tallyframe-test-")

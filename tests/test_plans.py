@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from tallyframe.plans import event_log, link_graph, visitor_log
 
 
@@ -44,5 +45,5 @@ def test_visitor_scan_reads_name_columns_only_for_plain_rows(spark, tables):
 
 
 def test_json_parsed_once_per_line(spark, tables):
-    plan = plan_of(event_log.open_task_count(spark, tables))
-    assert plan.count("from_json") == 1
+    plan = plan_of(event_log.open_task_count(spark, tables)).lower()
+    assert len(re.findall("from_json|json_array_length|json_object_keys|parse_json|get_json_object|json_tuple", plan)) == 1

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from tallyframe.plans import link_graph, sql_views, visitor_log
 
 
