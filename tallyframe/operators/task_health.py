@@ -11,12 +11,9 @@ TASK_END = "SparkListenerTaskEnd"
 def failed_task_share(events: DataFrame) -> DataFrame:
     """``(app, task_ends, failed, killed, failed_share)`` per application with task ends.
 
-    ``events`` holds ``app``, ``event`` and ``value``, the raw line, from which
-    the end reason is read. Every task end with a reason counts, repeats too.
+    ``events`` holds ``app``, ``event`` and ``end_reason``. Every task end with a reason counts, repeats too.
     """
-    end = F.from_json("value", "`Task End Reason` STRUCT<Reason: VARIANT>")["Task End Reason"]["Reason"]
-    reason = F.when(F.schema_of_variant(end) == "STRING", end.cast("string"))
-    ends = events.where(F.col("event") == TASK_END).select("app", reason.alias("reason")).where("reason IS NOT NULL")
+    ends = events.where((F.col("event") == TASK_END) & F.col("end_reason").isNotNull()).withColumnRenamed("end_reason", "reason")
     counted = ends.groupBy("app").agg(
         F.count("*").alias("task_ends"),
         F.count_if(~F.col("reason").isin("Success", "TaskKilled")).alias("failed"),

@@ -25,19 +25,24 @@ SEPARATOR = ", "
 TOP_K = 10
 
 
-def to_visits(records: DataFrame) -> DataFrame:
-    """``(visitor, visitee)`` for every record that is not a repeated header row.
+def without_headers(records: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every record that is not a repeated header row.
 
     A header row needs every cell equal to its column name, so a record whose
-    first name column differs cannot be one. Those records are read for their
-    five name columns only; the full-width header test (which reads every
+    first name column differs cannot be one. Those records are read for
+    ``columns`` only; the full-width header test (which reads every
     column, free text included) runs only on records whose first column is its
     own name, a filter the Parquet reader uses to skip row groups.
     """
     first = NAME_COLUMNS[0]
     plain = records.where(~F.col(first).eqNullSafe(F.lit(first)))
     maybe_header = drop_header_rows(records.where(F.col(first) == F.lit(first)))
-    return names_to_visits(clean_names(plain).unionByName(clean_names(maybe_header)))
+    return plain.select(*columns).unionByName(maybe_header.select(*columns))
+
+
+def to_visits(records: DataFrame) -> DataFrame:
+    """``(visitor, visitee)`` for every record that is not a repeated header row."""
+    return names_to_visits(clean_names(without_headers(records, *NAME_COLUMNS)))
 
 
 def names_to_visits(names: DataFrame) -> DataFrame:
@@ -144,6 +149,39 @@ def approx_top_visitees(visits: DataFrame, k: int = TOP_K, max_items_tracked: in
     )
 
 
+# Members of an appointment that one task pairs with each other.
+PAIRING_BLOCK = 1_000
+
+
+def co_visitors(attendance: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
+    """``(visitor_a, visitor_b, appointments)``: visitors who share two appointments or more, a before b.
+
+    ``attendance`` holds ``appointment`` and ``visitor``; repeated rows count once.
+
+    Take the appointments in order of size. The smallest one that a pair shares
+    is not the last of either visitor, since they share a later one. So nobody
+    is paired with others at the largest of their appointments, and a reception
+    of thousands, the largest for nearly all its guests, makes hardly any
+    pairs. Where a large appointment remains, its members are dealt into blocks,
+    and each pairing of blocks can go to another task.
+    """
+    once = attendance.select("appointment", "visitor").distinct()
+    often = once.groupBy("visitor").agg(F.count("*").alias("visits")).where("visits > 1").select("visitor")
+    regular = once.join(often, "visitor")
+    sizes = regular.groupBy("appointment").agg(F.count("*").alias("size")).where("size > 1")
+    sized = regular.join(sizes, "appointment")
+    largest = sized.groupBy("visitor").agg(F.max(F.struct("size", "appointment")).alias("largest"))
+    smaller = sized.join(largest, "visitor").where(F.struct("size", "appointment") < F.col("largest"))
+    members = smaller.select("appointment", "visitor", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("visitor"), "blocks").cast("int")
+    first = members.select("appointment", F.col("visitor").alias("visitor_a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    second = members.select("appointment", F.col("visitor").alias("visitor_b"), own.alias("block"))
+    met = first.join(second, ["appointment", "block"]).where("visitor_a < visitor_b").select("visitor_a", "visitor_b").distinct()
+    of = lambda side: sized.select("appointment", F.col("visitor").alias(side))
+    shared = met.join(of("visitor_a"), "visitor_a").join(of("visitor_b"), ["visitor_b", "appointment"])
+    return shared.groupBy("visitor_a", "visitor_b").agg(F.count("*").alias("appointments")).where("appointments > 1")
+
+
 def visitor_daily_counts(records: DataFrame) -> DataFrame:
     """``(day, visits)`` by ``APPT_START_DATE``, written ``M/D/YYYY H:MM``; any other text has day NULL."""
     text = trim_control("APPT_START_DATE")

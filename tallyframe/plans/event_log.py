@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import events as ops
-from tallyframe.operators import task_health
+from tallyframe.operators import applications, task_health, task_load
 from tallyframe.sources import event_log as src
 from tallyframe.sources.tables import EVENT_LINES, read_table
 
@@ -105,10 +105,35 @@ def approx_above_mean_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_above_mean_count(events(spark, tables_dir))
 
 
+def task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(app, stage_id, task_id, launch_ms, finish_ms)`` of every line about a task with a finish after its launch."""
+    fields = ("stage_id", "task_id", "launch_ms", "finish_ms")
+    lines = src.events(event_lines(spark, tables_dir), ("log_path",), fields)
+    return lines.where("finish_ms > launch_ms").select(src.log_app().alias("app"), *fields)
+
+
+def cluster_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the time tasks spent on the cluster and the most that ran at once; logs delivered twice count once."""
+    return task_load.hourly_load(task_runs(spark, tables_dir).dropna().distinct())
+
+
+def application_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an application ran no task between its first and its last one."""
+    return task_load.idle_periods(task_runs(spark, tables_dir).select("app", "launch_ms", "finish_ms").distinct())
+
+
+def stage_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application and stage, the slowest task's run time against the median."""
+    fields = ("stage_id", "task_id", "launch_ms", "run_ms")
+    lines = src.events(event_lines(spark, tables_dir), ("log_path",), fields).dropna()
+    timed = lines.select(src.log_app().alias("app"), *fields).distinct()
+    return applications.stage_skew(timed, "app", "stage_id")
+
+
 def failed_task_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of task ends that failed or were killed, per application."""
-    parsed = events(spark, tables_dir, keep=("log_path", "value"))
-    return task_health.failed_task_share(parsed.select(src.log_app().alias("app"), "event", "value"))
+    parsed = src.events(event_lines(spark, tables_dir), ("log_path",), ("event", "end_reason"))
+    return task_health.failed_task_share(parsed.withColumn("app", src.log_app()))
 
 
 def task_duration_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

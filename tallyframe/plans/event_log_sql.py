@@ -141,3 +141,61 @@ SELECT DISTINCT t.stage_id, t.task_id, t.launch_ms, t.run_ms
 FROM batched t JOIN bounds m USING (batch_id)
 WHERE t.launch_ms IS NOT NULL AND t.run_ms IS NOT NULL AND t.run_ms > m.mean AND t.run_ms >= m.later_max
 """
+
+HISTORY_SQL = f"""
+WITH parsed AS (
+  SELECT {_APP} AS app, CASE WHEN json_valid(value) AND json_type(json(value)) = 'OBJECT' THEN json(value) END AS j
+  FROM event_lines
+),
+ev AS (
+  SELECT app, {_string('$.Event')} AS event, {_string('$."App Name"')} AS name, {_integer('$.Timestamp')} AS happened,
+         {_string('$."Executor ID"')} AS executor, {_integer('$."Stage ID"')} AS stage, {_integer('$."Task Info"."Task ID"')} AS task
+  FROM parsed WHERE j IS NOT NULL
+)
+SELECT app, min(name) FILTER (WHERE event = 'SparkListenerApplicationStart') AS app_name,
+       min(happened) FILTER (WHERE event = 'SparkListenerApplicationStart') AS start_ms,
+       max(happened) FILTER (WHERE event = 'SparkListenerApplicationEnd') AS end_ms,
+       count(DISTINCT executor) FILTER (WHERE event = 'SparkListenerExecutorAdded') AS executors,
+       count(DISTINCT stage) FILTER (WHERE event IN ('SparkListenerTaskStart', 'SparkListenerTaskEnd')) AS stages,
+       count(DISTINCT task) FILTER (WHERE event IN ('SparkListenerTaskStart', 'SparkListenerTaskEnd')) AS tasks
+FROM ev GROUP BY app
+"""
+
+STAGE_SKEW_SQL = EVENTS_CTE + f"""
+, timed AS (
+  SELECT DISTINCT {_APP} AS app, stage_id, task_id, launch_ms, run_ms FROM ev
+  WHERE stage_id IS NOT NULL AND task_id IS NOT NULL AND launch_ms IS NOT NULL AND run_ms IS NOT NULL
+)
+SELECT app, stage_id, count(*) AS tasks, median(run_ms) AS median_run_ms, max(run_ms) AS max_run_ms,
+       CASE WHEN median(run_ms) <> 0 THEN max(run_ms) / median(run_ms) END AS skew
+FROM timed GROUP BY app, stage_id
+"""
+
+_RUNS_CTE = EVENTS_CTE + f"""
+, runs AS (
+  SELECT DISTINCT {_APP} AS app, stage_id, task_id, launch_ms, finish_ms FROM ev WHERE finish_ms > launch_ms
+)
+"""
+
+CLUSTER_LOAD_HOURLY_SQL = _RUNS_CTE + """
+, tasks AS (SELECT * FROM runs WHERE stage_id IS NOT NULL AND task_id IS NOT NULL),
+parts AS (
+  SELECT h AS hour_start_ms, greatest(launch_ms, h) AS begins, least(finish_ms, h + 3600000) AS ends
+  FROM tasks, unnest(range(launch_ms - launch_ms % 3600000, finish_ms, 3600000)) AS hours(h)
+),
+points AS (
+  SELECT p.hour_start_ms, p.begins, count(*) AS running
+  FROM (SELECT DISTINCT hour_start_ms, begins FROM parts) p
+  JOIN parts q ON q.hour_start_ms = p.hour_start_ms AND q.begins <= p.begins AND q.ends > p.begins GROUP BY ALL
+)
+SELECT hour_start_ms, CAST(sum(ends - begins) AS BIGINT) AS task_ms,
+       (SELECT max(running) FROM points WHERE points.hour_start_ms = parts.hour_start_ms) AS peak_tasks
+FROM parts GROUP BY hour_start_ms
+"""
+
+APPLICATION_IDLE_TIME_SQL = _RUNS_CTE + """
+SELECT DISTINCT r.app, r.finish_ms AS idle_from_ms, (SELECT min(n.launch_ms) FROM runs n WHERE n.app = r.app AND n.launch_ms >= r.finish_ms) AS idle_until_ms
+FROM runs r
+WHERE NOT EXISTS (SELECT 1 FROM runs o WHERE o.app = r.app AND o.launch_ms <= r.finish_ms AND o.finish_ms > r.finish_ms)
+  AND EXISTS (SELECT 1 FROM runs n WHERE n.app = r.app AND n.launch_ms > r.finish_ms)
+"""

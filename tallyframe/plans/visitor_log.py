@@ -7,7 +7,9 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyframe.functions.text import blank_if_null, trim_control
 from tallyframe.operators import visits as ops
 from tallyframe.sources import visitor_log as src
 from tallyframe.sources.tables import VISIT_RECORDS, read_table
@@ -72,4 +74,12 @@ def approx_top_visitees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per appointment start day."""
-    return ops.visitor_daily_counts(src.drop_header_rows(visit_records(spark, tables_dir)))
+    return ops.visitor_daily_counts(ops.without_headers(visit_records(spark, tables_dir), "APPT_START_DATE"))
+
+
+def co_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of visitors who came together on two appointments or more."""
+    records = ops.without_headers(visit_records(spark, tables_dir), *src.NAME_COLUMNS, "UIN")
+    cells = records.select(trim_control(blank_if_null("UIN")).alias("appointment"), *(trim_control(blank_if_null(c)).alias(c) for c in src.VISITOR_PARTS))
+    attendance = cells.where("appointment <> ''").select("appointment", F.concat_ws(ops.SEPARATOR, *src.VISITOR_PARTS).alias("visitor"))
+    return ops.co_visitors(attendance)

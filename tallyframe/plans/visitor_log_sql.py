@@ -67,3 +67,19 @@ FROM visits
 VISITORS_PER_VISITEE_SQL = VISITS_CTE + """
 SELECT visitee, count(*) AS visits, count(DISTINCT visitor) AS visitors FROM visits GROUP BY visitee
 """
+
+CO_VISITORS_SQL = f"""
+WITH attendance AS (
+  SELECT DISTINCT {_clean('UIN')} AS uin, {_clean('NAMELAST')} || ', ' || {_clean('NAMEFIRST')} || ', ' || {_clean('NAMEMID')} AS visitor
+  FROM visit_records WHERE NOT ({_IS_HEADER})
+)
+SELECT a.visitor AS visitor_a, b.visitor AS visitor_b, count(*) AS appointments
+FROM attendance a JOIN attendance b ON a.uin = b.uin AND a.visitor < b.visitor
+WHERE a.uin <> '' GROUP BY ALL HAVING count(*) > 1
+"""
+
+VISITOR_DAILY_COUNTS_SQL = f"""
+SELECT CAST(CASE WHEN regexp_full_match(start, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} ([01]?[0-9]|2[0-3]):[0-5][0-9]')
+                 THEN try_strptime(split_part(start, ' ', 1), '%m/%d/%Y') END AS DATE) AS day, count(*) AS visits
+FROM (SELECT {_clean('APPT_START_DATE')} AS start FROM visit_records WHERE NOT ({_IS_HEADER})) GROUP BY day
+"""

@@ -6,7 +6,9 @@ On a cluster, ``spark-submit`` supplies master, memory and
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join strategy, skew
 # splitting, partition coalescing), UTC session time, no web UI.
@@ -31,9 +33,24 @@ def get_session(master: str | None = None, app_name: str = "tallyframe", **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return root
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This session's folder below ``spark.checkpoint.dir``, which all executors share.
+
+    Only a local session that has none gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder.
+
+    Later steps read the stored rows, so a lost executor costs a re-read and
+    not a recomputation, and plans that are built in a loop stay short.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

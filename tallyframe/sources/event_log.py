@@ -8,10 +8,11 @@ integers only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.event_fields import FLAT_NAMES, flat_columns, is_json_object, parsed_elements
+from tallyframe.sources.files import source_path
 
 # Why a line cannot feed the metrics.
 MALFORMED = "malformed"
@@ -39,6 +40,12 @@ def parse_lines(
     )
 
 
+def read_log_files(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """``(log_path, value)``: the lines of every event-log file below ``logs_dir``."""
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(logs_dir)
+    return lines.select(source_path().alias("log_path"), "value")
+
+
 def read_event_log(lines: DataFrame) -> DataFrame:
     """``(log_path, line_no, <eight fields>, corrupt_record)``, one row per line."""
     return parse_lines(lines).drop("is_object")

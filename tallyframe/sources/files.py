@@ -5,7 +5,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 READERS = 32  # files opened at the same time
 
@@ -22,6 +23,15 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(found).toUri().getPath()
 
 
+def source_path() -> Column:
+    """The path of the file a row was read from, without the name of its file system.
+
+    Spark gives a URI, in which odd characters are encoded.
+    """
+    path = F.regexp_replace(F.col("_metadata.file_path"), "^[^:/]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def first_lines(spark: SparkSession, files: list[str]) -> list[str | None]:
     """The first line of each UTF-8 text file, None for an empty one; nothing after it is read.
 

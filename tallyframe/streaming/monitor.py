@@ -40,7 +40,7 @@ from tallyframe.functions.event_fields import TASK_KEY, TIMED_TASK
 from tallyframe.operators.events import mean_of
 from tallyframe.operators.report import monitor_lines
 from tallyframe.sources.event_log import events as typed_events
-from tallyframe.sources.files import plain_path
+from tallyframe.sources.files import plain_path, source_path
 
 CHECKPOINT = "checkpoint"
 STATE = "state"
@@ -86,9 +86,7 @@ def file_lines(spark: SparkSession, watch_dir: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(watch_dir)
-    file_path = F.col("_metadata.file_path")
-    # File paths are URIs: a file system's name, then the path with odd characters encoded.
-    path = F.url_decode(F.replace(F.regexp_replace(file_path, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    path = source_path()
     folder = plain_path(spark, watch_dir).rstrip("/") + "/"
     relative = F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1))).otherwise(path)
     return lines.select(relative.alias("path"), "value")

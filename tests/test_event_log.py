@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import shutil
+import statistics
 import time
 
 import pytest
 
+from tallyframe.operators import applications, task_load
 from tallyframe.operators import events as ops
 from tallyframe.operators.report import monitor_lines
 from tallyframe.sources import event_log as src
@@ -157,3 +160,36 @@ def test_run_time_percentiles_match_exact_ranks(spark):
     ev = src.events(lines).withColumn("app", src.log_app("log_path"))
     got = {r.app: tuple(r)[1:] for r in ops.run_time_percentiles(ev).collect()}
     assert got == {"app-a": (100, 50, 90, 99, 100), "app-b": (1, 7, 7, 7, 7)}
+
+
+def test_load_and_idle_times_equal_a_count_per_instant(spark):
+    # Made-up tasks: over several hours, nested, touching, repeated, and none in between.
+    hour = 3_600_000
+    draw = random.Random(4)
+    tasks = [("a", hour - 5, 3 * hour + 7), ("a", 3 * hour + 7, 3 * hour + 9), ("a", 9 * hour, 9 * hour + 1), ("b", hour, 2 * hour), ("b", hour, 2 * hour)]
+    tasks += [("c", start, start + draw.randint(1, 9)) for start in (draw.randint(20 * hour - 40, 20 * hour + 40) for _ in range(60))]
+    frame = spark.createDataFrame(tasks, "app string, launch_ms long, finish_ms long")
+    changes = sorted({t for _, *ends in tasks for t in ends} | {h * hour for h in range(22)})
+    expected, idle = {}, set()
+    for begin, end in zip(changes, changes[1:]):
+        running = sum(a <= begin < b for _, a, b in tasks)
+        if running:
+            total, peak = expected.get(begin // hour * hour, (0, 0))
+            expected[begin // hour * hour] = (total + running * (end - begin), max(peak, running))
+    assert {r.hour_start_ms: (r.task_ms, r.peak_tasks) for r in task_load.hourly_load(frame).collect()} == expected
+    for app in "abc":
+        own = sorted((a, b) for name, a, b in tasks if name == app)
+        end = own[0][1]
+        for a, b in own:
+            if a > end:
+                idle.add((app, end, a))
+            end = max(end, b)
+    assert {tuple(r) for r in task_load.idle_periods(frame).collect()} == idle
+
+
+@pytest.mark.parametrize("run_times", [[7], [0, 0, 5], [1, 3000], [5, 5, 5000, 5000], list(range(0, 20_000, 3)), [4] * 5000 + [9] * 4999, [4] * 50 + [9_000_000] * 50])
+def test_median_of_a_stage(spark, run_times):
+    timed = spark.createDataFrame([(1, t) for t in run_times] + [(2, 10)], "stage_id long, run_ms long")
+    found = {r.stage_id: tuple(r)[1:] for r in applications.stage_skew(timed, "stage_id").collect()}
+    median = statistics.median(run_times)
+    assert found == {1: (len(run_times), median, max(run_times), max(run_times) / median if median else None), 2: (1, 10, 10, 1)}

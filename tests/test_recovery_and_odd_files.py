@@ -59,7 +59,8 @@ def test_daily_counts_with_bad_dates(spark):
 def test_failed_tasks_and_lost_time(spark):
     end = lambda reason: '{"Event":"SparkListenerTaskEnd","Task End Reason":{"Reason":%s}}' % reason
     values = [end(r) for r in ('"Success"', '"Success"', '"TaskKilled"', '"ExceptionFailure"', "5", "null")]
-    events = spark.createDataFrame([("a", v) for v in values], "app string, value string").withColumn("event", F.lit("SparkListenerTaskEnd"))
+    lines = spark.createDataFrame([("a", v) for v in values], "app string, value string")
+    events = event_log.events(lines, ("app",), ("event", "end_reason"))
     assert [tuple(r) for r in task_health.failed_task_share(events).collect()] == [("a", 4, 1, 1, 0.5)]
     rows = [("a", 1, 1, 10, 50, 30), ("a", 1, 1, 10, 50, 30), ("a", 1, 2, 10, 0, 30), ("a", 1, 3, 10, 50, None)]
     schema = "app string, stage_id long, task_id long, launch_ms long, finish_ms long, run_ms long"
