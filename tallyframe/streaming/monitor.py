@@ -13,17 +13,21 @@ State lives in Parquet under one root together with the stream checkpoint:
 
 * ``<root>/checkpoint``: the file source's progress (which files formed which
   batch);
-* ``<root>/state``: per-batch deltas, partitioned by ``span`` (ten batches), ``batch_id`` and ``kind``;
-* ``<root>/folded``: the deltas of all spans before a span, merged by key, so
-  that a batch reads these and its own span and not the whole history;
+* ``<root>/tasks``: every task so far, by the hour of its launch: its status, its
+  run times, and whether it was slow when it came in. A batch reads and
+  rewrites only the hours it has tasks of;
+* ``<root>/hours``: per such hour, the number of open tasks and a histogram of run
+  times. The metrics are sums over these. Only tasks in the one histogram bucket
+  that holds the mean are looked at one by one;
+* ``<root>/names``: applications and event types, each in the batch that brought it;
+* ``<root>/totals``: sum and count of all run times;
 * ``<root>/report``: the metrics row of each batch, partitioned by ``batch_id``.
 
-Each batch overwrites only its own partitions, so a batch replayed after a
-failure (the file source hands it the same files again) replaces what it had
-written instead of adding to it. Metrics after batch n read the deltas with
-``batch_id <= n``, so a replay reports the same numbers. Folded state and task
-status alternate between two slots: a new version replaces the one before the
-last, never the one it is made from.
+A batch may be run again after a failure; the file source then hands it the
+same files. Hours and totals alternate between two slots: a new version
+replaces the one before the last, never the one it is made from, and counts only
+once its row in ``hours`` is written. Adding a batch to an hour that has it already
+changes nothing, so a replay reports the same numbers.
 """
 
 from __future__ import annotations
@@ -31,46 +35,30 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from tallyframe.functions.event_fields import TASK_KEY, TIMED_TASK
-from tallyframe.operators.events import mean_of
 from tallyframe.operators.report import monitor_lines
 from tallyframe.sources.event_log import events as typed_events
 from tallyframe.sources.files import plain_path, source_path
 
 CHECKPOINT = "checkpoint"
-STATE = "state"
-FOLDED = "folded"
+TASKS = "tasks"
+HOURS = "hours"
+NAMES = "names"
+TOTALS = "totals"
 REPORT = "report"
-TASK_STATUS = "task_status"
 
-# Kinds of per-batch delta rows in the state table.
-APPS = "apps"
-EVENT_TYPES = "event_types"
-TASKS = "tasks"
-RUN_TIMES = "run_times"
+# Kinds of rows in the tasks table: the status of a task key, and timed tasks, those that were slow apart.
+STATUS = "status"
 TIMED = "timed"
+SLOW = "slow"
 
-# One schema for every kind of delta; columns a kind does not use are NULL.
-STATE_COLUMNS = (
-    ("app_id", "string"),
-    ("app_name", "string"),
-    ("event", "string"),
-    ("stage_id", "bigint"),
-    ("task_id", "bigint"),
-    ("launch_ms", "bigint"),
-    ("run_ms", "bigint"),
-    ("closed", "int"),
-    ("run_ms_sum", "bigint"),
-    ("run_ms_count", "bigint"),
-)
-
-# Batches per span of the state; their deltas are folded together when the next span begins.
-SPAN_BATCHES = 10
+HOUR_MS = 3_600_000
+BUCKETS_PER_OCTAVE = 8  # of run times
 
 METRIC_COLUMNS = ("batch_id", "app_count", "event_type_count", "open_task_count", "mean_run_ms", "above_mean_count")
 
@@ -92,40 +80,6 @@ def file_lines(spark: SparkSession, watch_dir: str, max_files_per_trigger: int |
     return lines.select(relative.alias("path"), "value")
 
 
-def _typed(kind: str, df: DataFrame) -> DataFrame:
-    present = set(df.columns)
-    cols = [
-        (F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name) for name, dtype in STATE_COLUMNS
-    ]
-    return df.select(F.lit(kind).alias("kind"), *cols)
-
-
-def batch_deltas(events: DataFrame) -> DataFrame:
-    """The state rows one batch of typed events contributes, by kind.
-
-    Every kind is de-duplicated or summed within the batch first, so the
-    state grows with distinct keys, not with lines.
-    """
-    apps = events.where("app_id IS NOT NULL AND app_name IS NOT NULL").select("app_id", "app_name").distinct()
-    types = events.where("event IS NOT NULL").select("event").distinct()
-    tasks = (
-        events.where(" AND ".join(f"{c} IS NOT NULL" for c in TASK_KEY))
-        .groupBy(*TASK_KEY)
-        .agg(F.max(F.when(F.col("finish_ms") == 0, 0).otherwise(1)).alias("closed"))
-    )
-    run_times = events.agg(
-        F.coalesce(F.sum("run_ms"), F.lit(0)).alias("run_ms_sum"), F.count("run_ms").alias("run_ms_count")
-    )
-    timed = events.where("launch_ms IS NOT NULL AND run_ms IS NOT NULL").select(*TIMED_TASK).distinct()
-    return (
-        _typed(APPS, apps)
-        .unionByName(_typed(EVENT_TYPES, types))
-        .unionByName(_typed(TASKS, tasks))
-        .unionByName(_typed(RUN_TIMES, run_times))
-        .unionByName(_typed(TIMED, timed))
-    )
-
-
 def write_partition(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Write ``df``, replacing only the partitions it holds rows for."""
     (
@@ -136,142 +90,135 @@ def write_partition(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
-def all_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """The state deltas of every batch."""
-    return spark.read.parquet(os.path.join(root, STATE))
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
-def _newest_slot(stored: DataFrame | None, before: int) -> tuple[int, int] | None:
-    """``(version, slot)`` of the newest version below ``before`` in a table of two slots."""
-    if stored is None:
-        return None
-    newest = stored.where(F.col("version") < before).agg(F.max(F.struct("version", "slot")).alias("newest")).first()["newest"]
-    return tuple(newest) if newest else None
+def run_time_bucket(run_ms: Column) -> Column:
+    """Histogram bucket of a run time; a bucket is about a tenth wider than the one before."""
+    return F.when(run_ms.isNotNull(), F.floor(F.log2(F.greatest(run_ms, F.lit(0)) + 1) * BUCKETS_PER_OCTAVE))
 
 
-def recent_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """State rows that give the metrics after ``batch_id``: the folded past and the deltas of its span.
+def add_run_times(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> tuple[int, int]:
+    """Add the batch to the sum and count of all run times, and return them."""
+    table = os.path.join(root, TOTALS)
+    stored = _read_if_present(spark, table)
+    before = stored.where(F.col("version") < batch_id).orderBy(F.desc("version")).first() if stored is not None else None
+    total, count = events.agg(F.coalesce(F.sum("run_ms"), F.lit(0)), F.count("run_ms")).first()
+    slot = 0
+    if before:
+        total, count, slot = total + before["run_ms_sum"], count + before["run_ms_count"], 1 - before["slot"]
+    row = spark.createDataFrame([(batch_id, total, count, slot)], "version long, run_ms_sum long, run_ms_count long, slot int")
+    write_partition(row, table, "slot")
+    return total, count
+
+
+def add_names(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+    """Store the applications and event types that no earlier batch had."""
+    apps = events.where("app_id IS NOT NULL AND app_name IS NOT NULL").select(F.lit("app").alias("kind"), F.col("app_id").alias("name"), F.col("app_name").alias("title"))
+    types = events.where("event IS NOT NULL").select(F.lit("event").alias("kind"), F.col("event").alias("name"), F.lit("").alias("title"))
+    new, table = apps.union(types).distinct(), os.path.join(root, NAMES)
+    stored = _read_if_present(spark, table)
+    if stored is not None:
+        new = new.join(stored.where(F.col("batch_id") < batch_id), ["kind", "name", "title"], "left_anti")
+    write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, "batch_id")
 
-    The first batch of a span folds all earlier spans. They are complete by
-    then, so folding them again after a failure gives the same rows.
-    """
-    span = batch_id // SPAN_BATCHES
-    state, folder = spark.read.parquet(os.path.join(root, STATE)), os.path.join(root, FOLDED)
-    columns = ["kind", *(name for name, _ in STATE_COLUMNS)]
-    own = state.where((F.col("span") == span) & (F.col("batch_id") <= batch_id)).select(*columns)
-    if span == 0:
-        return own
-    stored = _read_if_present(spark, folder)
-    version, slot = _newest_slot(stored, span + 1) or (0, 1)
-    if version < span:
-        rows = state.where((F.col("span") >= version) & (F.col("span") < span)).select(*columns)
-        if version:
-            rows = rows.unionByName(stored.where(F.col("slot") == slot).select(*columns))
-        sums = ("closed", "run_ms_sum", "run_ms_count")
-        merged = rows.groupBy(*(c for c in columns if c not in sums)).agg(
-            F.max("closed").alias("closed"), *(F.sum(c).alias(c) for c in sums[1:])
-        )
-        slot = 1 - slot
-        write_partition(merged.withColumns({"version": F.lit(span), "slot": F.lit(slot)}), folder, "slot")
-        stored = spark.read.parquet(folder)
-    return own.unionByName(stored.where(F.col("slot") == slot).select(*columns))
-
-
-def metrics_from_state(spark: SparkSession, state: DataFrame, batch_id: int) -> DataFrame:
-    """One row of the five cumulative metrics, computed from state deltas.
-
-    Each metric is a scalar subquery over its kind of delta (partition
-    pruning reads that kind only); the above-mean count uses the mean as a
-    constant, so no join is planned.
+
+def batch_tasks(events: DataFrame, batch_id: int, mean: float) -> DataFrame:
+    """The rows one batch brings to the tasks table: a status per task key, and the distinct timed tasks.
+
+    ``slow_since`` is the batch if the task is above ``mean``, the mean run time after it.
     """
-    def kind(name: str) -> DataFrame:
-        return state.where(F.col("kind") == name)
-
-    apps = kind(APPS).select("app_id", "app_name").distinct().agg(F.count(F.lit(1))).scalar()
-    types = kind(EVENT_TYPES).select("event").distinct().agg(F.count(F.lit(1))).scalar()
-    open_count = (
-        kind(TASKS).groupBy(*TASK_KEY).agg(F.max("closed").alias("closed")).where("closed = 0")
-        .agg(F.count(F.lit(1))).scalar()
+    launched = events.where("launch_ms IS NOT NULL")
+    status = launched.where("stage_id IS NOT NULL AND task_id IS NOT NULL").select(
+        *TASK_KEY, F.lit(None).cast("bigint").alias("run_ms"), F.when(F.col("finish_ms") == 0, 0).otherwise(1).alias("closed")
     )
-    totals = kind(RUN_TIMES).agg(F.sum("run_ms_sum").alias("s"), F.sum("run_ms_count").alias("c"))
-    mean = totals.select(mean_of(F.coalesce("s", F.lit(0)), F.coalesce("c", F.lit(0)))).scalar()
-    above = (
-        kind(TIMED).where(F.col("run_ms") > mean).select(*TIMED_TASK).distinct().agg(F.count(F.lit(1))).scalar()
-    )
-    return spark.range(1).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        apps.cast("bigint").alias("app_count"),
-        types.cast("bigint").alias("event_type_count"),
-        open_count.cast("bigint").alias("open_task_count"),
-        mean.cast("double").alias("mean_run_ms"),
-        above.cast("bigint").alias("above_mean_count"),
+    timed = launched.where("run_ms IS NOT NULL").select(*TIMED_TASK, F.lit(1).alias("closed"))
+    batch = F.lit(batch_id).cast("bigint")
+    rows = status.union(timed).groupBy(*TIMED_TASK).agg(F.max("closed").alias("closed"))
+    return rows.select(
+        F.floor(F.col("launch_ms") / HOUR_MS).alias("hour"), *TIMED_TASK, "closed",
+        batch.alias("first_batch"), batch.alias("last_batch"), F.when(F.col("run_ms") > mean, batch).alias("slow_since"),
     )
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _newest_hours(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest version of every hour's counts."""
+    stored = _read_if_present(spark, os.path.join(root, HOURS))
+    if stored is None:
+        return None
+    newest = stored.groupBy("hour").agg(F.max(F.struct("version", "slot")).alias("newest")).select("hour", "newest.*")
+    return stored.join(newest, ["hour", "version", "slot"])
+
 
+def current_tasks(spark: SparkSession, root: str, *kinds: str, hours: list[int] | None = None) -> DataFrame:
+    """The stored rows of the tasks table, of some ``kinds`` and ``hours`` or of all."""
+    rows, versions = spark.read.parquet(os.path.join(root, TASKS)), _newest_hours(spark, root)
+    if hours is not None:
+        rows, versions = rows.where(F.col("hour").isin(hours)), versions.where(F.col("hour").isin(hours))
+    if kinds:
+        rows = rows.where(F.col("kind").isin(*kinds))
+    return rows.join(versions.select("hour", "version", "slot").distinct(), ["hour", "version", "slot"])
 
-def merge_task_status(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
-    """Merge one batch into the task-status table by task key.
 
-    Version n of the table is the newest version before it merged with batch n
-    by a full outer join on the task key; batches without lines leave no
-    version. The last two versions are kept, so a replayed batch starts from
-    the same version as before and changes nothing.
+def merge_tasks(spark: SparkSession, root: str, incoming: DataFrame, batch_id: int, mean: float) -> None:
+    """Merge the rows of one batch into the hours they belong to, and count these hours anew.
+
+    A task that has fallen below ``mean`` is no longer kept as slow.
     """
-    incoming = (
-        events.where(" AND ".join(f"{c} IS NOT NULL" for c in TASK_KEY))
-        .groupBy(*TASK_KEY)
-        .agg(F.max(F.when(F.col("finish_ms") == 0, 0).otherwise(1)).alias("closed"))
-        .select(*TASK_KEY, "closed", F.lit(batch_id).cast("bigint").alias("batch"))
-    )
-    table = os.path.join(root, TASK_STATUS)
-    stored = _read_if_present(spark, table)
-    earlier = _newest_slot(stored, batch_id)
-    old = (
-        stored.where(F.col("slot") == earlier[1]).select(
-            *TASK_KEY,
-            F.when(F.col("status") == "open", 0).otherwise(1).alias("old_closed"),
-            "first_batch",
-            "last_batch",
-        )
-        if earlier is not None
-        else None
-    )
-    if old is None:
-        merged = incoming.select(
-            *TASK_KEY, "closed", F.col("batch").alias("first_batch"), F.col("batch").alias("last_batch")
-        )
+    hours = [row["hour"] for row in incoming.select("hour").distinct().collect()]
+    if not hours:
+        return
+    versions = _newest_hours(spark, root)
+    columns = incoming.columns
+    slots = spark.createDataFrame([(hour,) for hour in hours], "hour long")
+    rows = incoming
+    if versions is not None:
+        slots = slots.join(versions.where(F.col("hour").isin(hours)).select("hour", (1 - F.col("slot")).alias("slot")).distinct(), "hour", "left")
+        rows = rows.union(current_tasks(spark, root, hours=hours).select(*columns))
     else:
-        joined = old.join(incoming, list(TASK_KEY), "full_outer")
-        merged = joined.select(
-            *TASK_KEY,
-            F.greatest(F.coalesce("old_closed", F.lit(0)), F.coalesce("closed", F.lit(0))).alias("closed"),
-            F.coalesce("first_batch", "batch").alias("first_batch"),
-            F.coalesce("batch", "last_batch").alias("last_batch"),
-        )
-    snapshot = merged.select(
-        *TASK_KEY,
-        F.when(F.col("closed") == 0, F.lit("open")).otherwise(F.lit("ended")).alias("status"),
-        F.col("first_batch").cast("bigint"),
-        F.col("last_batch").cast("bigint"),
-        F.lit(batch_id).cast("bigint").alias("version"),
-        F.lit(1 - earlier[1] if earlier else 0).alias("slot"),
+        slots = slots.withColumn("slot", F.lit(None).cast("int"))
+    merged = rows.groupBy("hour", *TIMED_TASK).agg(
+        F.max("closed").alias("closed"), F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"),
+        F.max(F.when(F.col("run_ms") >= mean, F.col("slow_since"))).alias("slow_since"),
     )
-    write_partition(snapshot, table, "slot")
-
-
-def latest_task_status(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the task-status table."""
-    stored = spark.read.parquet(os.path.join(root, TASK_STATUS))
-    newest = stored.agg(F.max("version")).scalar()
-    return stored.where(F.col("version") == newest).drop("version", "slot")
+    kind = F.when(F.col("run_ms").isNull(), STATUS).when(F.col("slow_since").isNull(), TIMED).otherwise(SLOW)
+    placed = merged.withColumns({"version": F.lit(batch_id).cast("bigint"), "kind": kind}).join(slots.fillna(0, ["slot"]), "hour")
+    # In order of run time, a file's pages can be skipped by it.
+    sorted_rows = placed.hint("rebalance", "hour", "kind").sortWithinPartitions("hour", "slot", "kind", "run_ms")
+    write_partition(sorted_rows, os.path.join(root, TASKS), "hour", "slot", "kind")
+
+    written = spark.read.parquet(os.path.join(root, TASKS)).where(F.col("hour").isin(hours) & (F.col("version") == batch_id))
+    counts = written.join(slots.fillna(0, ["slot"]), ["hour", "slot"]).groupBy("hour", "slot", "version", run_time_bucket(F.col("run_ms")).alias("bucket"))
+    counts = counts.agg(F.count_if(F.col("run_ms").isNull() & (F.col("closed") == 0)).alias("open_tasks"), F.count("run_ms").alias("timed_tasks"))
+    write_partition(counts.coalesce(1), os.path.join(root, HOURS), "hour", "slot")
+
+
+def count_above(spark: SparkSession, root: str, mean: float) -> tuple[int, int]:
+    """``(open tasks, timed tasks above mean)``, from the counts of all hours and the tasks around the mean."""
+    counts = _newest_hours(spark, root)
+    if counts is None:
+        return 0, 0
+    middle = run_time_bucket(F.lit(mean))
+    opened, above, around = counts.agg(
+        F.sum("open_tasks"), F.sum(F.when(F.col("bucket") > middle, F.col("timed_tasks")).otherwise(0)),
+        F.sum(F.when(F.col("bucket") == middle, F.col("timed_tasks")).otherwise(0)),
+    ).first()
+    if around:
+        above += tasks_around(spark, root, mean).count()
+    return opened or 0, above or 0
+
+
+def tasks_around(spark: SparkSession, root: str, mean: float) -> DataFrame:
+    """Timed tasks above ``mean`` in its own histogram bucket."""
+    most = int((mean + 1) * 2 ** (1 / BUCKETS_PER_OCTAVE)) + 1  # beyond the bucket's end; lets the reader skip pages
+    near = current_tasks(spark, root, TIMED, SLOW).where((F.col("run_ms") > mean) & (F.col("run_ms") <= most))
+    return near.where(run_time_bucket(F.col("run_ms")) == run_time_bucket(F.lit(mean)))
 
 
 def process_batch(
@@ -279,7 +226,6 @@ def process_batch(
     root: str,
     lines: DataFrame,
     batch_id: int,
-    keep_task_status: bool = False,
     on_report: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Fold one micro-batch of raw lines into the state and emit its metrics row."""
@@ -287,14 +233,17 @@ def process_batch(
         return
     events = typed_events(lines, keep=()).persist()
     try:
-        place = {"span": F.lit(batch_id // SPAN_BATCHES), "batch_id": F.lit(batch_id).cast("bigint")}
-        write_partition(batch_deltas(events).withColumns(place), os.path.join(root, STATE), "span", "batch_id", "kind")
-        if keep_task_status:
-            merge_task_status(spark, root, events, batch_id)
+        total, count = add_run_times(spark, root, events, batch_id)
+        mean = total / count if count else 0.0
+        add_names(spark, root, events, batch_id)
+        merge_tasks(spark, root, batch_tasks(events, batch_id, mean), batch_id, mean)
     finally:
         events.unpersist()
-    metrics = metrics_from_state(spark, recent_state(spark, root, batch_id), batch_id)
-    write_partition(metrics, os.path.join(root, REPORT), "batch_id")
+    names = spark.read.parquet(os.path.join(root, NAMES)).where(F.col("batch_id") <= batch_id)
+    apps, types = names.agg(F.count_if(F.col("kind") == "app"), F.count_if(F.col("kind") == "event")).first()
+    row = (batch_id, apps, types, *count_above(spark, root, mean), mean)
+    schema = "batch_id long, app_count long, event_type_count long, open_task_count long, above_mean_count long, mean_run_ms double"
+    write_partition(spark.createDataFrame([row], schema), os.path.join(root, REPORT), "batch_id")
     if on_report is not None:
         on_report(report(spark, root).where(F.col("batch_id") == batch_id))
 
@@ -311,13 +260,12 @@ def start_monitor(
     root: str,
     available_now: bool = False,
     trigger_seconds: int = 1,
-    keep_task_status: bool = False,
     on_report: Callable[[DataFrame], None] | None = print_report,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the monitor over the event-log files that land in ``watch_dir``; see ``monitor_stream``."""
     lines = file_lines(spark, watch_dir, max_files_per_trigger)
-    return monitor_stream(lines, root, available_now, trigger_seconds, keep_task_status, on_report)
+    return monitor_stream(lines, root, available_now, trigger_seconds, on_report)
 
 
 def monitor_stream(
@@ -325,7 +273,6 @@ def monitor_stream(
     root: str,
     available_now: bool = False,
     trigger_seconds: int = 1,
-    keep_task_status: bool = False,
     on_report: Callable[[DataFrame], None] | None = print_report,
 ) -> StreamingQuery:
     """Start the monitor over any stream of lines in a column ``value``, with checkpoint and state under ``root``.
@@ -337,7 +284,7 @@ def monitor_stream(
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, root, batch, batch_id, keep_task_status, on_report)
+        process_batch(spark, root, batch, batch_id, on_report)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(root, CHECKPOINT))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")

@@ -7,39 +7,36 @@ lines were split into batches or in which order they came.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.event_fields import TASK_KEY, TIMED_TASK
 from tallyframe.operators.events import mean_of
-from tallyframe.streaming.monitor import APPS, EVENT_TYPES, RUN_TIMES, TASKS, TIMED, all_deltas, latest_task_status
+from tallyframe.streaming import monitor
 
 
-def _kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return all_deltas(spark, root).where(F.col("kind") == kind)
+def _count_names(spark: SparkSession, root: str, kind: str, column: str) -> DataFrame:
+    names = spark.read.parquet(os.path.join(root, monitor.NAMES))
+    return names.where(F.col("kind") == kind).agg(F.count("*").alias(column))
 
 
 def app_count(spark: SparkSession, root: str) -> DataFrame:
-    apps = _kind(spark, root, APPS).select("app_id", "app_name").distinct()
-    return apps.agg(F.count(F.lit(1)).alias("app_count"))
+    return _count_names(spark, root, "app", "app_count")
 
 
 def event_type_count(spark: SparkSession, root: str) -> DataFrame:
-    types = _kind(spark, root, EVENT_TYPES).select("event").distinct()
-    return types.agg(F.count(F.lit(1)).alias("event_type_count"))
+    return _count_names(spark, root, "event", "event_type_count")
 
 
 def open_tasks(spark: SparkSession, root: str) -> DataFrame:
-    status = _kind(spark, root, TASKS).groupBy(*TASK_KEY).agg(F.max("closed").alias("closed"))
-    return status.where("closed = 0").select(*TASK_KEY)
+    return monitor.current_tasks(spark, root, monitor.STATUS).where("closed = 0").select(*TASK_KEY)
 
 
 def mean_run_time(spark: SparkSession, root: str) -> DataFrame:
-    totals = _kind(spark, root, RUN_TIMES).agg(
-        F.coalesce(F.sum("run_ms_sum"), F.lit(0)).cast("bigint").alias("run_ms_sum"),
-        F.coalesce(F.sum("run_ms_count"), F.lit(0)).cast("bigint").alias("run_ms_count"),
-    )
-    return totals.withColumn("mean_run_ms", mean_of(F.col("run_ms_sum"), F.col("run_ms_count")))
+    totals = spark.read.parquet(os.path.join(root, monitor.TOTALS)).orderBy(F.desc("version")).limit(1)
+    return totals.select("run_ms_sum", "run_ms_count", mean_of(F.col("run_ms_sum"), F.col("run_ms_count")).alias("mean_run_ms"))
 
 
 def above_mean_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -49,30 +46,22 @@ def above_mean_tasks(spark: SparkSession, root: str) -> DataFrame:
     is listed again once the mean falls below it.
     """
     mean = mean_run_time(spark, root).select("mean_run_ms").scalar()
-    return _kind(spark, root, TIMED).where(F.col("run_ms") > mean).select(*TIMED_TASK).distinct()
+    return monitor.current_tasks(spark, root, monitor.TIMED, monitor.SLOW).where(F.col("run_ms") > mean).select(*TIMED_TASK)
 
 
 def retained_slow_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Tasks admitted above the mean of their batch and never below a later mean.
 
-    Per-batch sums give the running mean after each batch (one row per
-    batch); a task of batch b stays when its run time exceeds mean[b] and is
-    at least every later mean.
+    Only tasks stored as slow are read, with the batch that last admitted
+    them. The means of the batches since then (one row per batch) tell which stay.
     """
-    per_batch = _kind(spark, root, RUN_TIMES).groupBy("batch_id").agg(
-        F.sum("run_ms_sum").alias("s"), F.sum("run_ms_count").alias("c")
-    )
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     later = Window.orderBy("batch_id").rowsBetween(0, Window.unboundedFollowing)
-    means = per_batch.select("batch_id", mean_of(F.sum("s").over(upto), F.sum("c").over(upto)).alias("mean"))
-    bounds = means.select("batch_id", "mean", F.max("mean").over(later).alias("later_max"))
-    held = _kind(spark, root, TIMED).select(*TIMED_TASK, "batch_id")
-    kept = held.join(bounds, "batch_id").where(
-        (F.col("run_ms") > F.col("mean")) & (F.col("run_ms") >= F.col("later_max"))
-    )
-    return kept.select(*TIMED_TASK).distinct()
+    highest = monitor.report(spark, root).select(F.col("batch_id").alias("slow_since"), F.max("mean_run_ms").over(later).alias("highest"))
+    slow = monitor.current_tasks(spark, root, monitor.SLOW).join(highest, "slow_since")
+    return slow.where(F.col("run_ms") >= F.col("highest")).select(*TIMED_TASK)
 
 
 def task_status(spark: SparkSession, root: str) -> DataFrame:
     """``(stage_id, task_id, launch_ms, status, first_batch, last_batch)`` after the last batch."""
-    return latest_task_status(spark, root)
+    rows = monitor.current_tasks(spark, root, monitor.STATUS)
+    return rows.select(*TASK_KEY, F.when(F.col("closed") == 0, "open").otherwise("ended").alias("status"), "first_batch", "last_batch")

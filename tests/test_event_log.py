@@ -138,11 +138,10 @@ def test_monitor_stream_follows_the_trace_across_restarts(spark, scratch_dir):
             def fail(_report):
                 raise RuntimeError("stopped inside the batch")
 
-            query = monitor.start_monitor(spark, watch, root, available_now=True, on_report=fail,
-                                          keep_task_status=True)
+            query = monitor.start_monitor(spark, watch, root, available_now=True, on_report=fail)
             with pytest.raises(Exception):
                 query.awaitTermination()
-        query = monitor.start_monitor(spark, watch, root, available_now=True, on_report=None, keep_task_status=True)
+        query = monitor.start_monitor(spark, watch, root, available_now=True, on_report=None)
         query.awaitTermination()
     got = [tuple(r) for r in monitor.report(spark, root).orderBy("batch_id").collect()]
     want = [(b, a, t, o, m, len(g)) for b, (a, t, o, m, g, _) in enumerate(EXPECTED)]

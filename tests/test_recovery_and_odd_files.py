@@ -16,7 +16,7 @@ def test_task_status_survives_an_empty_batch(spark, scratch_dir):
     # The lines have no path column, as those of a message queue.
     for batch, lines in enumerate([[START % 1], [], [START % 2]]):
         rows = spark.createDataFrame([(line,) for line in lines], "value string")
-        monitor.process_batch(spark, scratch_dir, rows, batch, keep_task_status=True)
+        monitor.process_batch(spark, scratch_dir, rows, batch)
     found = state_queries.task_status(spark, scratch_dir).select("task_id").collect()
     assert sorted(r.task_id for r in found) == [1, 2]
     assert dict(monitor.report(spark, scratch_dir).dtypes)["batch_id"] == "bigint"
