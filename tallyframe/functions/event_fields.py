@@ -22,6 +22,8 @@ FIELDS = {
     "run_ms": (("Task Metrics", "Executor Run Time"), "bigint"),
     "timestamp_ms": (("Timestamp",), "bigint"),
     "executor_id": (("Executor ID",), "string"),
+    "executor_cores": (("Executor Info", "Total Cores"), "bigint"),
+    "host": (("Task Info", "Host"), "string"),
     "end_reason": (("Task End Reason", "Reason"), "string"),
 }
 

@@ -130,6 +130,19 @@ def stage_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return applications.stage_skew(timed, "app", "stage_id")
 
 
+def slow_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, how long its tasks take against the same stages' tasks on all machines."""
+    fields = ("stage_id", "task_id", "launch_ms", "host", "run_ms")
+    lines = src.events(event_lines(spark, tables_dir), ("log_path",), fields).dropna()
+    return applications.slow_hosts(lines.select(src.log_app().alias("app"), *fields).distinct())
+
+
+def application_core_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application, the share of its reserved core time that tasks used."""
+    lines = src.events(event_lines(spark, tables_dir), ("log_path",), applications.CORE_USE_FIELDS)
+    return applications.core_use(lines.withColumn("app", src.log_app()))
+
+
 def failed_task_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of task ends that failed or were killed, per application."""
     parsed = src.events(event_lines(spark, tables_dir), ("log_path",), ("event", "end_reason"))

@@ -199,3 +199,73 @@ FROM runs r
 WHERE NOT EXISTS (SELECT 1 FROM runs o WHERE o.app = r.app AND o.launch_ms <= r.finish_ms AND o.finish_ms > r.finish_ms)
   AND EXISTS (SELECT 1 FROM runs n WHERE n.app = r.app AND n.launch_ms > r.finish_ms)
 """
+
+_NAME = "regexp_replace(split_part(log_path, '/', -1), '\\.inprogress$', '')"
+
+MERGED_LOGS_SQL = f"""
+WITH files AS (SELECT {_APP} AS app, {_NAME} AS name, log_path, count(*) AS n FROM event_lines GROUP BY ALL),
+kept AS (
+  SELECT * FROM files
+  QUALIFY row_number() OVER (PARTITION BY app, name ORDER BY log_path LIKE '%.inprogress', n DESC, log_path) = 1
+)
+SELECT app, row_number() OVER (
+         PARTITION BY app
+         ORDER BY CASE WHEN name <> app THEN TRY_CAST(regexp_extract(name, '^events_([0-9]+)_', 1) AS HUGEINT) END NULLS FIRST, name, line_no
+       ) AS position, value
+FROM event_lines JOIN kept USING (log_path)
+"""
+
+RUN_REGRESSIONS_SQL = f"""
+WITH runs AS (
+  SELECT app, app_name, start_ms, end_ms - start_ms AS duration_ms FROM ({HISTORY_SQL}) WHERE app_name IS NOT NULL AND end_ms >= start_ms
+),
+compared AS (
+  SELECT r.*, count(e.app) AS earlier_runs, median(e.duration_ms) AS usual_ms
+  FROM runs r LEFT JOIN runs e ON e.app_name = r.app_name AND e.start_ms < r.start_ms GROUP BY ALL
+)
+SELECT *, CASE WHEN usual_ms <> 0 THEN duration_ms / usual_ms END AS slowdown FROM compared
+"""
+
+_MORE_CTE = f"""
+WITH parsed AS (
+  SELECT {_APP} AS app, CASE WHEN json_valid(value) AND json_type(json(value)) = 'OBJECT' THEN json(value) END AS j
+  FROM event_lines
+),
+ev AS (
+  SELECT app, {_string('$.Event')} AS event, {_integer('$.Timestamp')} AS happened, {_string('$."Executor ID"')} AS executor,
+         {_integer('$."Executor Info"."Total Cores"')} AS cores, {_integer('$."Stage ID"')} AS stage_id,
+         {_integer('$."Task Info"."Task ID"')} AS task_id, {_integer('$."Task Info"."Launch Time"')} AS launch_ms,
+         {_integer('$."Task Info"."Finish Time"')} AS finish_ms, {_string('$."Task Info".Host')} AS host,
+         {_integer('$."Task Metrics"."Executor Run Time"')} AS run_ms
+  FROM parsed WHERE j IS NOT NULL
+)
+"""
+
+SLOW_HOSTS_SQL = _MORE_CTE + """
+, timed AS (
+  SELECT DISTINCT app, stage_id, task_id, launch_ms, host, run_ms FROM ev
+  WHERE (stage_id + task_id + launch_ms + run_ms) IS NOT NULL AND host IS NOT NULL
+),
+stages AS (SELECT app, stage_id, median(run_ms) AS usual FROM timed GROUP BY ALL HAVING count(DISTINCT host) > 1 AND median(run_ms) > 0)
+SELECT host, count(*) AS tasks, median(run_ms / usual) AS slowness FROM timed JOIN stages USING (app, stage_id) GROUP BY host
+"""
+
+APPLICATION_CORE_USE_SQL = _MORE_CTE + """
+, ends AS (SELECT app, greatest(max(happened), max(finish_ms)) AS app_end FROM ev GROUP BY app),
+removed AS (SELECT app, executor, max(happened) AS removed FROM ev WHERE event = 'SparkListenerExecutorRemoved' GROUP BY ALL),
+held AS (
+  SELECT app, executor, max(cores) AS cores, min(happened) AS begins FROM ev
+  WHERE event = 'SparkListenerExecutorAdded' AND executor IS NOT NULL GROUP BY ALL
+),
+reserved AS (
+  SELECT app, CAST(sum(greatest(coalesce(cores, 0), 0) * greatest(coalesce(coalesce(removed, app_end) - begins, 0), 0)) AS BIGINT) AS core_ms
+  FROM held JOIN ends USING (app) LEFT JOIN removed USING (app, executor) GROUP BY app
+),
+used AS (
+  SELECT app, CAST(sum(finish_ms - launch_ms) AS BIGINT) AS task_ms FROM (
+    SELECT DISTINCT app, stage_id, task_id, launch_ms, finish_ms FROM ev WHERE finish_ms > launch_ms AND (stage_id + task_id) IS NOT NULL
+  ) GROUP BY app
+)
+SELECT app, core_ms, coalesce(task_ms, 0) AS task_ms, CASE WHEN core_ms <> 0 THEN coalesce(task_ms, 0) / core_ms END AS used_share
+FROM reserved LEFT JOIN used USING (app)
+"""

@@ -73,15 +73,19 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def log_name(log_path: str = "log_path") -> Column:
+    """The name of a log file: the last path segment without a ``.inprogress`` suffix."""
+    return F.regexp_replace(F.element_at(F.split(F.col(log_path), "/"), -1), r"\.inprogress$", "")
+
+
 def log_app(log_path: str = "log_path") -> Column:
     """The application a log file belongs to.
 
     The last path segment without a ``.inprogress`` suffix; for a rolled log
     ``.../eventlog_v2_<app>/events_<n>_<app>`` it is ``<app>``.
     """
-    path = F.col(log_path)
-    segments = F.split(path, "/")
-    last = F.regexp_replace(F.element_at(segments, -1), r"\.inprogress$", "")
+    segments = F.split(F.col(log_path), "/")
+    last = log_name(log_path)
     parent = F.when(F.size(segments) > 1, F.element_at(segments, -2))
     rolled = parent.startswith("eventlog_v2_") & last.rlike(r"^events_[0-9]+_")
     return F.when(rolled, F.regexp_extract(last, r"^events_[0-9]+_(.*)$", 1)).otherwise(last)
