@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import blank_if_null, trim_control
 from tallyframe.operators import visits as ops
+from tallyframe.operators.name_matches import visitor_name_matches as matches
 from tallyframe.sources import visitor_log as src
 from tallyframe.sources.tables import VISIT_RECORDS, read_table
 
@@ -83,3 +84,11 @@ def co_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = records.select(trim_control(blank_if_null("UIN")).alias("appointment"), *(trim_control(blank_if_null(c)).alias(c) for c in src.VISITOR_PARTS))
     attendance = cells.where("appointment <> ''").select("appointment", F.concat_ws(ops.SEPARATOR, *src.VISITOR_PARTS).alias("visitor"))
     return ops.co_visitors(attendance)
+
+
+def visitor_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of differently written visitor names that are probably one person."""
+    records = ops.without_headers(visit_records(spark, tables_dir), *src.VISITOR_PARTS)
+    last, first, middle = (trim_control(blank_if_null(c)) for c in src.VISITOR_PARTS)
+    name = F.concat_ws(ops.SEPARATOR, last, first)
+    return matches(records.select(F.concat_ws(ops.SEPARATOR, last, first, middle).alias("visitor"), name.alias("name"), middle.alias("middle")))
