@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import comb
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import checkpoint_folder, saved, text_slices
+from tallyframe.llm.common import saved, stored, text_slices
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.minhash import shingle_hashes
 
@@ -85,13 +84,6 @@ def band_keys(signed: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as a table in the checkpoint folder. Readers take the columns they need, and Spark knows its size."""
-    folder = f"{checkpoint_folder(df.sparkSession)}/circulant-{uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def _read(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
@@ -143,10 +135,10 @@ def _with_shingles(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, shing
             yield pa.RecordBatch.from_arrays([named, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["shingle_set", "shingles"])
 
     members = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
-    wanted = _stored(distinct.select("shingle_set", "first").join(members, "shingle_set").select("first").distinct())
+    wanted = stored(distinct.select("shingle_set", "first").join(members, "shingle_set").select("first").distinct())
     texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("first")), "left_semi")
     sets = texts.mapInArrow(per_batch, "shingle_set long, shingles array<long>").join(members, "shingle_set", "left_semi")
-    sets = _stored(sets.dropDuplicates(["shingle_set"]))
+    sets = stored(sets.dropDuplicates(["shingle_set"]))
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).cast("int").alias("parts"))
     dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     left = dealt.select("a", "part").distinct().join(sets.select(F.col("shingle_set").alias("a"), F.col("shingles").alias("left")), "a")
@@ -173,7 +165,7 @@ def _sharing_differences(family: DataFrame, percent: int) -> DataFrame:
     size = F.size("differences")
     least = F.floor((size - F.col("longer") * (100 - percent) / (100 + percent)) / 2)
     each = counted.select("hub", "member", "grouped", (size - least).alias("indexed"), F.explode("differences").alias("difference"))
-    each = _stored(each)
+    each = stored(each)
     common = each.groupBy("hub", "difference").agg(F.count("*").alias("holders"))
     rarest_first = Window.partitionBy("hub", "member").orderBy("holders", "difference")
     index = each.join(common.where("holders > 1"), ["hub", "difference"], "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
@@ -203,33 +195,33 @@ def near_duplicate_groups(
     columns are ignored. Sets are told apart, and compared, by 64-bit hashes.
     """
     rows = _read(docs, id_col, text_col)
-    marked = _stored(signed_sets(rows, shingle_words, band_rows(min_percent / 100)))
+    marked = stored(signed_sets(rows, shingle_words, band_rows(min_percent / 100)))
     same = [F.first(c).alias(c) for c in ("bands", *SKETCH)]
-    distinct = _stored(marked.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("id").alias("first"), *same))
+    distinct = stored(marked.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("id").alias("first"), *same))
     sketched = lambda df, key: df.join(distinct.select(F.col("shingle_set").alias(key), F.struct(*SKETCH).alias(f"{key}_sketch")), key)
     near = lambda df: sketched(sketched(df, "a"), "b").where(_sketches_allow("a_sketch", "b_sketch", min_percent)).select("a", "b")
     compared = lambda pairs: _with_shingles(pairs, rows, distinct, shingle_words)
-    confirmed = lambda pairs: compared(_stored(pairs)).where(_similar(min_percent)).select("a", "b")
+    confirmed = lambda pairs: compared(stored(pairs)).where(_similar(min_percent)).select("a", "b")
     filed = distinct.select("shingle_set", F.explode("bands").alias("band"))
-    met = _stored(filed.join(filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"))
+    met = stored(filed.join(filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"))
 
     # The most typical member of a band is the one that meets most others over all bands.
     company = met.groupBy("shingle_set").agg(F.sum("members").alias("company"))
     rank = F.shiftleft("company", 20) + F.pmod("shingle_set", F.lit(1 << 20))
-    typical = _stored(met.join(company, "shingle_set").groupBy("band").agg(F.max_by("shingle_set", rank).alias("hub")))
+    typical = stored(met.join(company, "shingle_set").groupBy("band").agg(F.max_by("shingle_set", rank).alias("hub")))
     stars = met.join(typical, "band").where("shingle_set <> hub").select(F.col("hub").alias("a"), F.col("shingle_set").alias("b")).distinct()
     links = saved(confirmed(near(stars)))
 
     # Members of a band that are not in the group of its hub may still be like others there.
     groups = connected_components(links)
     placed = _with_group(_with_group(met.drop("members").join(typical, "band"), groups, "shingle_set", "group"), groups, "hub", "hub_group")
-    apart = _stored(placed.where("group <> hub_group").select("hub", "band", F.col("shingle_set").alias("a"), F.col("group").alias("a_group")))
-    crowds = _stored(apart.groupBy("hub").agg((F.count("*") > crowded).alias("crowd")))
-    members = _stored(placed.join(crowds, "hub").select("hub", "crowd", "band", F.col("shingle_set").alias("b"), F.col("group").alias("b_group"), "hub_group"))
+    apart = stored(placed.where("group <> hub_group").select("hub", "band", F.col("shingle_set").alias("a"), F.col("group").alias("a_group")))
+    crowds = stored(apart.groupBy("hub").agg((F.count("*") > crowded).alias("crowd")))
+    members = stored(placed.join(crowds, "hub").select("hub", "crowd", "band", F.col("shingle_set").alias("b"), F.col("group").alias("b_group"), "hub_group"))
     alike = (F.col("a_group") != F.col("b_group")) & _sketches_allow("a_sketch", "b_sketch", min_percent)
     left, right = sketched(apart.drop("hub").withColumnRenamed("band", "a_band"), "a"), sketched(members.where("NOT crowd"), "b")
     few = left.join(right, (F.col("a_band") == F.col("band")) & alike).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    family = _stored(members.where("crowd AND hub <> b").select(F.col("hub").alias("a"), "b", (F.col("b_group") == F.col("hub_group")).alias("grouped")).distinct())
+    family = stored(members.where("crowd AND hub <> b").select(F.col("hub").alias("a"), "b", (F.col("b_group") == F.col("hub_group")).alias("grouped")).distinct())
     family = compared(family.select("a", "b")).join(family, ["a", "b"]).withColumnsRenamed({"a": "hub", "b": "member"})
     groups = connected_components(links.union(confirmed(few.union(near(_sharing_differences(family, min_percent))).distinct())))
 

@@ -2,39 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from tallyframe.session import checkpoint_folder, saved
+
+__all__ = ["checkpoint_folder", "saved", "stored", "text_slices"]
 
 # Python works on at most this many bytes of text at once, however large the
 # Arrow batches are that Spark hands over; one longer text is a slice by itself.
 SLICE_BYTES = 8 << 20
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """This session's folder below ``spark.checkpoint.dir``, which all executors share.
-
-    Only a local session that has none gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint folder.
-
-    Later steps read the stored rows, so a lost executor costs a re-read and
-    not a recomputation.
-    """
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the checkpoint folder. Readers take the columns they need, and Spark knows its size."""
+    folder = f"{checkpoint_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -63,9 +63,13 @@ def secret_spans(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, in
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted(found)
+    # Candidates come in order and so do known spans; each step passes those that end before the candidate.
+    known = iter(sorted(found))
+    ahead, reached = next(known, None), 0
     for match in CANDIDATE.finditer(text):
-        if not any(start < match.end() and match.start() < end for start, _, end in known) and is_random(match[0], vocabulary):
+        while ahead and ahead[0] < match.end():
+            reached, ahead = max(reached, ahead[2]), next(known, None)
+        if reached <= match.start() and is_random(match[0], vocabulary):
             found.append((match.start(), 3, match.end()))
     return sorted(found)
 
@@ -89,7 +93,7 @@ def find_secrets(
     (an array of ``kind``, ``start``, ``end`` in characters, end exclusive,
     ordered by start and then as ``KINDS`` lists the kinds) and ``clean_text``,
     in which ``placeholder`` stands for each secret. A null text has no secrets
-    and stays null. ``ranks_path`` is the path of ``byte_bpe_50k.tiktoken`` on
+    and stays null; repeated rows each keep their own. ``ranks_path`` is the path of ``byte_bpe_50k.tiktoken`` on
     the executors, by default in the folder ``TOKENIZER_DIR``.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

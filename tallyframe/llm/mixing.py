@@ -9,14 +9,14 @@ repeats the same draws.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sources up to this many have their rates sent to every executor; more are
-# joined by source like any other table.
-BROADCAST_SOURCES = 10_000
+from tallyframe.llm.common import stored
+
+# The distributions of all sources go to every executor while they have this many
+# steps at most (16 MB); more are joined by source like any other table.
+BROADCAST_STEPS = 2_000_000
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -60,33 +60,33 @@ def mix_sources(
     document whose id is null with others of the same text.
     """
     docs = docs.drop("copy")
-    rates = repetition_rates(docs, weights, scale, source_col, text_col).cache()
-    count, highest = rates.agg(F.count("*"), F.max("rate")).first()
-    # Poisson chances up to the count that the highest rate passes once in 10**12 draws.
-    steps = int((highest or 0) + 8 * math.sqrt(highest or 0) + 20)
-    log_factorials = [math.lgamma(k + 1) for k in range(steps)]
-    chance = F.transform(
-        F.arrays_zip(F.sequence(F.lit(0), F.lit(steps - 1)).alias("k"), F.lit(log_factorials).alias("f")),
-        lambda s: F.exp(s["k"] * F.log("rate") - F.col("rate") - s["f"]),
-    )
-    rates = rates.where("rate > 0").select(F.col("source").alias("_source"), F.col("rate").alias("_rate"), chance.alias("_chance"))
-    below = F.aggregate(
-        "_chance",
-        F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("sums")),
-        lambda state, p: F.struct((state["sum"] + p).alias("sum"), F.concat(state["sums"], F.array(state["sum"] + p)).alias("sums")),
-        lambda state: state["sums"],
-    )
-    rates = rates.select("_source", below.alias("_below"))
-    if count <= BROADCAST_SOURCES:
+    rate = F.col("rate")
+    # All but one in 10**12 draws lie within this distance of the mean.
+    reach = 8 * F.sqrt(rate) + 20
+    least, most = F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach)
+    rates = repetition_rates(docs, weights, scale, source_col, text_col).where("rate > 0")
+    rates = rates.select(F.col("source").alias("_source"), "rate", least.alias("least"), most.alias("most"))
+    # A count's chance is that of the one before times rate / count; the first may have any weight.
+    start = F.struct(F.lit(1.0).alias("weight"), F.lit(1.0).alias("sum"), F.array(F.lit(1.0)).alias("sums"))
+
+    def add(state: Column, count: Column) -> Column:
+        weight = state["weight"] * rate / count
+        total = state["sum"] + weight
+        return F.struct(weight.alias("weight"), total.alias("sum"), F.concat(state["sums"], F.array(total)).alias("sums"))
+
+    sums = F.aggregate(F.sequence(F.col("least") + 1, F.col("most")), start, add, lambda state: F.transform(state["sums"], lambda s: s / state["sum"]))
+    rates = stored(rates.select("_source", F.col("least").alias("_least"), sums.alias("_sums")))
+    steps = rates.agg(F.sum(F.size("_sums"))).first()[0] or 0
+    if steps <= BROADCAST_STEPS:
         rates = F.broadcast(rates)
     draw = (F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))).bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / float(1 << 53)
-    repeats = F.size(F.filter("_below", lambda chance: chance < F.col("_draw")))
+    repeats = F.col("_least") + F.size(F.filter("_sums", lambda below: below < F.col("_draw")))
     return (
         docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
         .withColumn("_draw", draw)
         .withColumn("_repeats", repeats)
         .where("_repeats > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)))
-        .orderBy(F.xxhash64(F.lit(seed + 1), id_col, "copy"))
+        .orderBy(F.xxhash64(F.lit(seed + 1), id_col, F.when(F.col(id_col).isNull(), F.col(text_col)), "copy"))
         .select(*docs.columns, "copy")
     )

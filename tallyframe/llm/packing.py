@@ -9,6 +9,7 @@ group, the one that stays partly filled at its end hardly counts.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,7 +22,9 @@ from tallyframe.llm.common import text_slices
 from tallyframe.llm.word_encoder import word_encoder
 
 GROUP_BYTES = 20_000_000  # of text, about seven million tokens
-SEARCHED_BINS = 200  # partners tried for each sequence that is to be emptied
+PARTNERS = 12  # neighbours in order of fill, and emptiest sequences, that each one trades with in a round
+PAIRED_ITEMS = 12  # items of a sequence that are also tried two at a time
+SEARCH_ROUNDS = 20
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -47,51 +50,67 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], room: int, lengths: np.ndarray) -> bool:
-    """Make ``target`` fuller at the cost of the emptier ``source``: the best move, one-for-one or two-for-one swap."""
+def _parts(items: list[int], lengths: list[int]) -> list[tuple[int, tuple[int, ...]]]:
+    """One or two items of a bin, with their length; of several equally long ones the first."""
+    found: dict[int, tuple[int, ...]] = {}
+    for item in items:
+        found.setdefault(lengths[item], (item,))
+    for pair in combinations(items[-PAIRED_ITEMS:], 2):
+        found.setdefault(lengths[pair[0]] + lengths[pair[1]], pair)
+    return sorted(found.items())
+
+
+def _exchange(source: list[int], target: list[int], room: int, lengths: list[int]) -> int:
+    """Make ``target`` fuller by up to ``room`` at the cost of ``source``; return by how much.
+
+    The best move of one or two items, or exchange of one or two for one or two.
+    Two bins that would only trade places are left as they are.
+    """
     best, choice = 0, None
-    given = [((i,), int(lengths[i])) for i in source]
-    given += [(pair, int(lengths[list(pair)].sum())) for pair in combinations(source[-30:], 2)]
-    taken = [((), 0), *(((j,), int(lengths[j])) for j in target)]
-    for out, out_length in given:
-        for back, back_length in taken:
-            if len(out) == 2 and not back:
-                continue
-            if best < out_length - back_length <= room:
-                best, choice = out_length - back_length, (out, back)
-    if choice is None:
-        return False
-    for item in choice[0]:
-        source.remove(item)
-        target.append(item)
-    for item in choice[1]:
-        target.remove(item)
-        source.append(item)
-    return True
+    given = _parts(source, lengths)
+    sizes = [size for size, _ in given]
+    for back_length, back in [(0, ()), *_parts(target, lengths)]:
+        place = bisect_right(sizes, back_length + room) - 1
+        if place >= 0 and len(given[place][1]) == len(source) and len(back) == len(target):
+            place -= 1
+        if place >= 0 and sizes[place] - back_length > best:
+            best, choice = sizes[place] - back_length, (given[place][1], back)
+    if choice:
+        source[:] = [i for i in source if i not in choice[0]] + list(choice[1])
+        target[:] = [i for i in target if i not in choice[1]] + list(choice[0])
+    return best
 
 
 def pack(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Bins of item positions; none holds more than ``capacity``.
 
-    After the best-fit start, the emptiest bin keeps trading with other
-    underfull bins. Every trade makes the fuller bin fuller and so raises the
-    sum of squared fills, which ends the search; a bin left without items is
-    dropped.
+    After the best-fit start, underfull bins exchange items, the fuller one of two always
+    gaining. That raises the sum of squared fills until bins run empty, all are as
+    few as the total length allows, or no exchange is left. Each bin trades with those
+    that are next to it in order of fill and with the emptiest ones.
     """
     bins = best_fit(lengths, capacity)
-    fewest = -(-int(lengths.sum()) // capacity)
-    stuck: list[list[int]] = []
-    open_bins = [b for b in bins if lengths[b].sum() < capacity]
-    full = [b for b in bins if lengths[b].sum() == capacity]
-    while len(open_bins) > 1 and len(full) + len(open_bins) + len(stuck) > fewest:
-        open_bins.sort(key=lambda b: -int(lengths[b].sum()))
-        source, traded = open_bins.pop(), False
-        for target in open_bins[-SEARCHED_BINS:]:
-            while source and _exchange(source, target, capacity - int(lengths[target].sum()), lengths):
-                traded = True
-        if source:
-            (open_bins if traded else stuck).append(source)
-    return full + open_bins + stuck
+    fewest, sizes = -(-int(lengths.sum()) // capacity), lengths.tolist()
+    fills = [sum(sizes[i] for i in b) for b in bins]
+    if len(bins) == fewest:
+        return bins
+    for _ in range(SEARCH_ROUNDS):
+        order = sorted((b for b in range(len(bins)) if 0 < fills[b] < capacity), key=lambda b: -fills[b])
+        gained = 0
+        for place, target in enumerate(order):
+            partners = [*reversed(order[-PARTNERS:]), *order[place + 1 : place + 1 + PARTNERS]]
+            for source in partners:
+                if fills[target] == capacity:
+                    break
+                if source == target or not 0 < fills[source] <= fills[target]:
+                    continue
+                moved = _exchange(bins[source], bins[target], capacity - fills[target], sizes)
+                fills[target] += moved
+                fills[source] -= moved
+                gained += moved
+        if not gained or sum(fill > 0 for fill in fills) <= fewest:
+            break
+    return [b for b in bins if b]
 
 
 def token_pieces(

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -65,12 +66,17 @@ def test_bins_hold_everything_once_and_are_few():
         assert len(bins) <= len(packing.best_fit(lengths, 4096))
 
 
-def test_trades_save_a_bin():
-    # Best fit opens three bins for these; trading fills two exactly.
-    lengths = np.array([5, 5, 4, 3, 3])
-    assert len(packing.best_fit(lengths, 10)) == 2
-    lengths = np.array([6, 5, 5, 4, 4, 3, 3])
-    assert len(packing.pack(lengths, 10)) == 3
+@pytest.mark.parametrize("capacity,lengths", [(9, [5, 5, 5, 4, 4, 3, 3, 3, 2, 2]), (10, [5, 4, 4, 3, 2, 2])])
+def test_trades_save_a_bin(capacity, lengths):
+    lengths = np.array(lengths)
+    fewest = -(-lengths.sum() // capacity)
+    assert len(packing.best_fit(lengths, capacity)) == fewest + 1 and len(packing.pack(lengths, capacity)) == fewest
+
+
+def test_items_above_half_a_bin_end_quickly():
+    lengths = np.random.default_rng(1).integers(2049, 3000, 20_000)
+    begun = time.monotonic()
+    assert len(packing.pack(lengths, 4096)) == 20_000 and time.monotonic() - begun < 20
 
 
 def test_packed_ids_round_trip(spark):
