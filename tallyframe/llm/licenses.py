@@ -2,7 +2,8 @@
 
 A logistic regression over the words and word pairs of a passage says which
 licence family it belongs to, or none. A prediction counts only if the
-passage also holds most words of one of that family's known notices. Notices
+passage also holds most words of one of that family's known notices, and none
+that tells a close relative apart, such as "NonCommercial". Notices
 are often wrapped, so a passage is a line or several neighbouring lines.
 Everything runs as DataFrame operations inside Spark.
 """
@@ -43,6 +44,21 @@ NOTICES = {
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
+    "epl": [
+        "made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD-style license",
@@ -64,12 +80,28 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "public-domain": [
         "This is free and unencumbered software released into the public domain",
         "To the extent possible under law, the author has waived all copyright under CC0 1.0",
     ],
 }
 
+# Words that tell relatives apart: a notice that holds one is of no family whose wordings lack it.
+TELLING = ("affero", "agpl", "lesser", "lgpl", "eclipse", "mozilla", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike")
+NEGATED = r"(?i)\b(not|never|no longer)\W+(been\W+|be\W+)?(licen[sc]ed|released|distributed|available|permitted|granted|under)\b"
+
 # Sentences that speak of licences without granting one.
 OTHER_MENTIONS = [
     "The driver lost his license after the accident",
@@ -83,7 +115,7 @@ OTHER_MENTIONS = [
 ]
 
 # Every notice holds one of these; passages without them are not classified.
-MARKS = r"(?i)licen[sc]e|\bGPL\b|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|\bCC0\b"
+MARKS = r"(?i)licen[sc]e|\bGPL\b|permission\W+is\W+hereby|is\W+hereby\W+granted|redistribution\W+and\W+use|public\W+domain|\bCC0\b"
 MOST_LINES = 4  # over which a notice may be wrapped
 MOST_WORDS = 25  # of a known notice; what lies farther from a line break is not part of a notice across it
 MIN_WORDS_FOUND = 0.75
@@ -179,6 +211,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for family in families
     ))
     share = F.array_max(F.transform(F.get(known, place), lambda notice: F.size(F.array_intersect("words", notice)) / F.size(notice)))
+    telling = F.array(*map(F.lit, TELLING))
+    own = F.array(*(F.array_intersect(words(F.lit(" ".join(NOTICES.get(family, [""])))), telling) for family in families))
+    related = F.size(F.array_except(F.array_intersect("words", telling), F.get(own, place))) > 0
+    share = F.when(related | F.col("notice").rlike(NEGATED), 0.0).otherwise(share)
     named = scored.select(
         "row",
         "id",
