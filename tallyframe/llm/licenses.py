@@ -100,7 +100,7 @@ NOTICES = {
 
 # Words that tell relatives apart: a notice that holds one is of no family whose wordings lack it.
 TELLING = ("affero", "agpl", "lesser", "lgpl", "eclipse", "mozilla", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike")
-NEGATED = r"(?i)\b(not|never|no longer)\W+(been\W+|be\W+)?(licen[sc]ed|released|distributed|available|permitted|granted|under)\b"
+NEGATED = r"(?i)\b(not|never|no longer)\W+(been\W+|be\W+)?(licen[sc]ed|(released|distributed|made\W+available)\W+under|under)\b"
 
 # Sentences that speak of licences without granting one.
 OTHER_MENTIONS = [
