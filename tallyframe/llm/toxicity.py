@@ -31,12 +31,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import saved, text_slices
+from tallyframe.llm.common import saved, stored, text_slices
 
 SYMBOLS = 32
 ORDER = 4
 DISCOUNT = 0.75
-SEEN = 3  # texts with an expression by which a class does not yet know it: near copies repeat chance words
+SEEN = 3  # toxic texts with an expression by which it is not yet known as toxic: near copies repeat chance words
 TOXIC_SHARE = 0.02  # of the words of toxic texts that come from the toxic model
 PASSAGE_WORDS = 16
 LEXICON_ENTRIES = 4_000_000  # telling expressions sent to every executor (16 bytes each), at most; a longer list is joined
@@ -125,13 +125,21 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield np.array(texts, dtype=object), np.array(toxic)
 
 
-def count_events(examples: DataFrame) -> DataFrame:
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which of ``values`` the sorted array ``ordered`` holds."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def count_events(examples: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
     """Uses of letter sequences, and texts that hold each word and pair of words, in ``examples(packed, toxic)``.
 
     ``packed`` is a text compressed by zlib. Every row of the result has one of
     ``entry``, ``word`` and ``pair`` and counts it in ``toxic`` and
     ``ordinary`` texts. ``last`` is the hash of the word, or of a pair's last
-    word, and ``before`` that of the word before it.
+    word, and ``before`` that of the word before it. Of the pairs in ordinary
+    texts, those not in ``wanted`` (sorted hashes) are counted together.
     """
 
     def rows_of(size: int, label: int, held: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
@@ -155,6 +163,10 @@ def count_events(examples: DataFrame) -> DataFrame:
                 inner = np.flatnonzero(pair != single)
                 place, held = texts_holding(pair[inner], text[inner])
                 place = inner[place]
+                if wanted is not None and not label:
+                    asked = among(pair[place], wanted.value)
+                    yield rows_of(1, label, np.array([held[~asked].sum()]))
+                    place, held = place[asked], held[asked]
                 # Only pairs that toxic texts hold are ever weighed, so only those name their words.
                 parts = {"before": pa.array(single[place - 1]), "last": pa.array(single[place])} if label else {}
                 yield rows_of(len(place), label, held, pair=pa.array(pair[place]), **parts)
@@ -172,14 +184,15 @@ def known_events(counted: DataFrame) -> DataFrame:
 
     ``kind`` is 0 for letters, 1 for words and 2 for pairs. One row per kind
     without a name holds the sums of all unknown expressions. ``toxic_spread``
-    and ``ordinary_spread`` are the counts that discounting takes away.
+    and ``ordinary_spread`` are the counts that discounting takes away; that of
+    pairs in ordinary texts is not to be used, as not all are told apart.
     """
     kind = F.when(F.col("entry").isNotNull(), 0).when(F.col("word").isNotNull(), 1).otherwise(2)
     known = F.col("entry").isNotNull() | (F.col("toxic") > SEEN)
     names = [F.when(known, F.col(c)).alias(c) for c in ("entry", "word", "pair", "before", "last")]
     classes = ("toxic", "ordinary")
     return counted.groupBy(kind.alias("kind"), *names).agg(
-        *(F.sum(c).alias(c) for c in classes), *(F.sum(F.least(F.col(c), F.lit(SEEN))).alias(f"{c}_spread") for c in classes)
+        *(F.sum(c).alias(c) for c in classes), *(F.sum(F.least(F.col(c), F.lit(taken))).alias(f"{c}_spread") for c, taken in zip(classes, (SEEN, DISCOUNT)))
     )
 
 
@@ -227,20 +240,21 @@ def telling_expressions(known: DataFrame, chances: Broadcast) -> DataFrame:
             spelled = np.add.reduceat(chances.value[:, entry].astype(np.float64), word_bounds(ends, text_start)[0], axis=1)
             held = np.stack([part.column(c).to_numpy() for c in ("toxic", "ordinary")])
             with np.errstate(divide="ignore"):  # a word that a class does not know has only its spelling there
-                whole = np.logaddexp(np.log(np.maximum(held - SEEN, 0)), spread + spelled) - total
+                whole = np.logaddexp(np.log(np.maximum(held - [[SEEN], [DISCOUNT]], 0)), spread + spelled) - total
             columns = [*whole, mixed(whole[0] - whole[1]), mixed(spelled[0] - spelled[1])]
             yield pa.RecordBatch.from_arrays([part.column("last"), *map(pa.array, columns)], names)
 
     words = known.where("word IS NOT NULL").select("word", "last", "toxic", "ordinary")
     words = saved(words.mapInArrow(weigh, "last long, in_toxic double, in_ordinary double, evidence double, spelled double"))
     telling = words.where("abs(evidence - spelled) > 0.02").select(F.col("last").alias("expression"), "evidence")
-    if 2 not in totals or not totals[2].all():
+    if 2 not in totals or not totals[2][:2].all():
         return telling
+    rare = float(totals[2][2] / totals[2][0])  # share of rare pairs in toxic texts; ordinary ones leave as much to their words
 
     def share(name: str, place: int) -> Column:
         """Log-probability of a pair in one class, backing off to that of its two words."""
-        apart = F.exp(F.col(f"in_{name}") + F.col(f"before_{name}")) * float(totals[2][place + 2])
-        return F.log(F.greatest((F.greatest(F.col(name) - SEEN, F.lit(0)) + apart) / float(totals[2][place]), F.lit(1e-300)))
+        apart = F.exp(F.col(f"in_{name}") + F.col(f"before_{name}")) * rare
+        return F.log(F.greatest(F.greatest(F.col(name) - (DISCOUNT if place else SEEN), F.lit(0.0)) / float(totals[2][place]) + apart, F.lit(1e-300)))
 
     first = words.select(F.col("last").alias("before"), F.col("in_toxic").alias("before_toxic"), F.col("in_ordinary").alias("before_ordinary"))
     pairs = known.where("pair IS NOT NULL").select("pair", "before", "last", "toxic", "ordinary").join(words, "last").join(first, "before")
@@ -261,10 +275,10 @@ def word_evidence(texts: list[str | None], ratios: np.ndarray) -> tuple[np.ndarr
 def look_up(evidence: np.ndarray, expressions: np.ndarray, lexicon: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """``evidence``, replaced where the lexicon (sorted hashes and their evidence) holds the expression."""
     keys, values = lexicon
-    if not len(keys):
-        return evidence
-    place = np.minimum(np.searchsorted(keys, expressions), len(keys) - 1)
-    return np.where(keys[place] == expressions, values[place], evidence)
+    found = among(expressions, keys)
+    evidence = evidence.copy()
+    evidence[found] = values[np.searchsorted(keys, expressions[found])]
+    return evidence
 
 
 def passage_numbers(counts: np.ndarray) -> np.ndarray:
@@ -351,7 +365,11 @@ def toxicity_scores(
 
     # Texts meet their labels in a shuffle, which they pass in compressed form.
     packed = rows.where("id IS NOT NULL AND text IS NOT NULL").select("id", "text").mapInArrow(pack, f"id {id_type}, packed binary")
-    counted = saved(known_events(count_events(packed.join(known, "id").select("packed", "toxic"))))
+    labelled = stored(packed.join(known, "id").select("packed", "toxic"))
+    # Only pairs that toxic texts know are ever weighed. If they fit, ordinary texts count no others.
+    heard = saved(count_events(labelled.where("toxic > 0")).where(F.col("pair").isNotNull() & (F.col("toxic") > SEEN)).select("pair"))
+    wanted = context.broadcast(np.sort(heard.toPandas()["pair"].to_numpy(np.int64))) if heard.count() <= lexicon_words else None
+    counted = saved(known_events(count_events(labelled, wanted)))
     letters = counted.where("entry IS NOT NULL").select("entry", "toxic", "ordinary").toPandas()
     uses = np.zeros((2, SYMBOLS**ORDER))
     uses[:, letters["entry"].astype(int)] = letters[["toxic", "ordinary"]].to_numpy().T
