@@ -31,7 +31,7 @@ def event_type_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return monitor.current_tasks(spark, root, monitor.STATUS).where("closed = 0").select(*TASK_KEY)
+    return monitor.current_tasks(spark, root, monitor.STATUS).where("ended IS NULL").select(*TASK_KEY)
 
 
 def mean_run_time(spark: SparkSession, root: str) -> DataFrame:
@@ -64,4 +64,4 @@ def retained_slow_tasks(spark: SparkSession, root: str) -> DataFrame:
 def task_status(spark: SparkSession, root: str) -> DataFrame:
     """``(stage_id, task_id, launch_ms, status, first_batch, last_batch)`` after the last batch."""
     rows = monitor.current_tasks(spark, root, monitor.STATUS)
-    return rows.select(*TASK_KEY, F.when(F.col("closed") == 0, "open").otherwise("ended").alias("status"), "first_batch", "last_batch")
+    return rows.select(*TASK_KEY, F.when(F.col("ended").isNull(), "open").otherwise("ended").alias("status"), "first_batch", "last_batch")
