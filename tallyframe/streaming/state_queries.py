@@ -18,8 +18,7 @@ from tallyframe.streaming import monitor
 
 
 def _count_names(spark: SparkSession, root: str, kind: str, column: str) -> DataFrame:
-    names = spark.read.parquet(os.path.join(root, monitor.NAMES))
-    return names.where(F.col("kind") == kind).agg(F.count("*").alias(column))
+    return monitor.stored_names(spark, root).where(F.col("kind") == kind).agg(F.count("*").alias(column))
 
 
 def app_count(spark: SparkSession, root: str) -> DataFrame:
