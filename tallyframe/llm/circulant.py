@@ -13,7 +13,8 @@ different groups are then compared with each other.
 Around some hubs there are thousands of such documents, too many to compare all
 pairs. They are told apart by what they do not share with the hub: if one of two
 similar documents is unlike the hub, they have more than half of the other's
-differences in common. So only pairs that share one of the rarer half are compared.
+differences in common. So only pairs that meet in the rarer half are looked at, and only
+those compared that meet there often enough to be similar.
 """
 
 from __future__ import annotations
@@ -159,20 +160,27 @@ def _sharing_differences(family: DataFrame, percent: int) -> DataFrame:
     from the hub, two similar members differ in at most s * (their sizes), s = (100 - percent) /
     (100 + percent), and a's D is larger than s * (a's size + the hub's). So a shares more than
     half of (b's D - s * (b's size - the hub's)), and one of any larger part of b's D.
+
+    The rarest of b's D are such a part, and pairs meet there. They share no more than what they
+    meet in and all the rest of b's D. If that is less than half of (a's D + b's D - s * their
+    sizes), they are not similar and are dropped.
     """
     apart = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
-    counted = family.select("hub", "member", "grouped", (F.size("right") - F.size("left")).alias("longer"), apart.alias("differences"))
-    size = F.size("differences")
-    least = F.floor((size - F.col("longer") * (100 - percent) / (100 + percent)) / 2)
-    each = counted.select("hub", "member", "grouped", (size - least).alias("indexed"), F.explode("differences").alias("difference"))
+    shingles, size = F.size("right"), F.size("differences")
+    counted = family.select("hub", "member", "grouped", shingles.alias("shingles"), (shingles - F.size("left")).alias("longer"), apart.alias("differences"))
+    rest = F.floor((size - F.col("longer") * (100 - percent) / (100 + percent)) / 2)
+    needed = (100 + percent) * size - (100 - percent) * F.col("shingles")
+    each = counted.select("hub", "member", "grouped", (size - rest).alias("indexed"), rest.alias("rest"), needed.alias("needed"), F.explode("differences").alias("difference"))
     each = stored(each)
     common = each.groupBy("hub", "difference").agg(F.count("*").alias("holders"))
     rarest_first = Window.partitionBy("hub", "member").orderBy("holders", "difference")
     index = each.join(common.where("holders > 1"), ["hub", "difference"], "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
     index = index.withColumn("place", F.row_number().over(rarest_first)).where("place <= indexed AND holders > 1")
-    unlike = each.where("NOT grouped").select("hub", "difference", F.col("member").alias("a"))
-    met = unlike.join(index.select("hub", "difference", F.col("member").alias("b")), ["hub", "difference"]).where("a <> b")
-    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    unlike = each.where("NOT grouped").select("hub", "difference", F.col("member").alias("a"), F.col("needed").alias("a_needed"))
+    met = unlike.join(index.select("hub", "difference", F.col("member").alias("b"), "needed", "rest"), ["hub", "difference"]).where("a <> b")
+    shared = met.groupBy("hub", "a", "b", "rest", (F.col("a_needed") + F.col("needed")).alias("needed")).agg(F.count("*").alias("places"))
+    able = shared.where(2 * (100 + percent) * (F.col("places") + F.col("rest")) >= F.col("needed"))
+    return able.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _with_group(df: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:

@@ -52,6 +52,18 @@ def test_groups_equal_brute_force(spark, crowded):
     assert len(set(expected.values())) > 40
 
 
+def test_only_members_that_share_enough_differences_are_compared(spark):
+    hub, shared = list(range(100)), list(range(1000, 1005))
+    rows = []
+    for member in range(1, 41):  # 90 of 110 shingles in common with each other
+        own = [member * 10_000 + i for i in range(10)]
+        if member in (7, 8):  # these two have 93 of 107
+            own[:3] = [2000, 2001, 2002]
+        rows.append((0, member, False, hub, hub[:85] + shared + own))
+    family = spark.createDataFrame(rows, "hub long, member long, grouped boolean, left array<long>, right array<long>")
+    assert [tuple(r) for r in circulant._sharing_differences(family, 85).collect()] == [(8, 7)]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (None, "a b"), (4, "c d"), (4, "c d"), (None, "c d"), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
