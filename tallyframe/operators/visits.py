@@ -164,6 +164,10 @@ def co_visitors(attendance: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
     of thousands, the largest for nearly all its guests, makes hardly any
     pairs. Where a large appointment remains, its members are dealt into blocks,
     and each pairing of blocks can go to another task.
+
+    Each pair met in this way is counted once per such appointment. It can share no
+    others but the largest of either visitor, and these two are looked up. So a
+    guest of thousands of appointments is not compared at all of them with everyone met.
     """
     once = attendance.select("appointment", "visitor").distinct()
     often = once.groupBy("visitor").agg(F.count("*").alias("visits")).where("visits > 1").select("visitor")
@@ -176,10 +180,15 @@ def co_visitors(attendance: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
     own = F.pmod(F.xxhash64("visitor"), "blocks").cast("int")
     first = members.select("appointment", F.col("visitor").alias("visitor_a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     second = members.select("appointment", F.col("visitor").alias("visitor_b"), own.alias("block"))
-    met = first.join(second, ["appointment", "block"]).where("visitor_a < visitor_b").select("visitor_a", "visitor_b").distinct()
-    of = lambda side: sized.select("appointment", F.col("visitor").alias(side))
-    shared = met.join(of("visitor_a"), "visitor_a").join(of("visitor_b"), ["visitor_b", "appointment"])
-    return shared.groupBy("visitor_a", "visitor_b").agg(F.count("*").alias("appointments")).where("appointments > 1")
+    met = first.join(second, ["appointment", "block"]).where("visitor_a < visitor_b").groupBy("visitor_a", "visitor_b").agg(F.count("*").alias("met"))
+    for side in ("a", "b"):
+        met = met.join(largest.select(F.col("visitor").alias(f"visitor_{side}"), F.col("largest.appointment").alias(f"largest_{side}")), f"visitor_{side}")
+    for side, other in (("a", "b"), ("b", "a")):
+        guests = sized.select(F.col("visitor").alias(f"visitor_{other}"), F.col("appointment").alias(f"largest_{side}"), F.lit(1).alias(f"at_{side}"))
+        met = met.join(guests, [f"visitor_{other}", f"largest_{side}"], "left")
+    at_b = F.when(F.col("largest_a") != F.col("largest_b"), F.col("at_b"))
+    shared = F.col("met") + F.coalesce("at_a", F.lit(0)) + F.coalesce(at_b, F.lit(0))
+    return met.select("visitor_a", "visitor_b", shared.alias("appointments")).where("appointments > 1")
 
 
 def visitor_daily_counts(records: DataFrame) -> DataFrame:

@@ -31,3 +31,11 @@ def test_a_reception_of_thousands_makes_few_pairs(spark):
     rows = [("reception", f"V{i}") for i in range(10_000)] + [(f"U{i // 2}", f"V{i}") for i in range(10_000)]
     found = co_visitors(spark.createDataFrame(rows, "appointment string, visitor string"))
     assert found.count() == 5_000
+
+
+def test_a_frequent_guest_is_not_compared_at_every_appointment(spark):
+    # The host meets 20,000 guests, each at two of 40,000 appointments; all pairs by all appointments would be 800 million rows.
+    guests = spark.range(20_000).selectExpr("concat('V', id) AS visitor", "explode(array(concat('U', id), concat('W', id))) AS appointment")
+    attendance = guests.select("appointment", "visitor").union(guests.selectExpr("appointment", "'HOST'"))
+    found = co_visitors(attendance)
+    assert {tuple(r) for r in found.groupBy("visitor_a", "appointments").count().collect()} == {("HOST", 2, 20_000)}
